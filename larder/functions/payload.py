@@ -17,12 +17,16 @@ def parse(payload: Column) -> Column:
 
 def is_object(v: Column) -> Column:
     """True when the parsed payload is a JSON object (NULL-safe: false otherwise)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def field_text(v: Column, key: str) -> Column:
-    """Scalar field as text, NULL when absent or when the payload is not an object."""
-    return F.when(is_object(v), F.try_variant_get(v, f"$.{key}", "string"))
+    """Field as text, NULL when absent or when the payload is not an object.
+
+    A key path never matches inside an array or a scalar, so no separate
+    object test is needed here.
+    """
+    return F.try_variant_get(v, f"$.{key}", "string")
 
 
 def field_is_string(v: Column, key: str) -> Column:
