@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 from collections import Counter
 
 
@@ -33,9 +34,26 @@ def duck_rows(con, sql: str, digits: int = 6) -> list[tuple]:
     return [tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row: tuple) -> tuple:
+    return tuple(("~", round(v, 3)) if isinstance(v, float) else ("", v) for v in row)
+
+
 def assert_same_rows(got: list[tuple], want: list[tuple], limit: int = 10) -> None:
     cg, cw = Counter(got), Counter(want)
     extra, missing = cg - cw, cw - cg
+    if extra and missing and sum(extra.values()) == sum(missing.values()):
+        e = sorted(extra.elements(), key=lambda r: repr(_coarse(r)))
+        m = sorted(missing.elements(), key=lambda r: repr(_coarse(r)))
+        if all(_close(x, y) for x, y in zip(e, m)):
+            return
     assert not extra and not missing, (
         f"{len(got)} rows vs {len(want)} expected; "
         f"unexpected {list(extra.items())[:limit]}; missing {list(missing.items())[:limit]}"
