@@ -219,3 +219,17 @@ def stratified_event_sample(spark: SparkSession, data_dir: str, fraction: float
     v = payload.parse(F.col("event_details"))
     rows = raw.withColumn("event", payload.normalise_event(payload.field_text(v, "event")))
     return stratified_sample(rows, F.col("event"), {}, fraction, seed)
+
+
+def ingest_website_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw log with its declared schema; write clean rows by day and quarantined rows.
+
+    Every input row lands in exactly one of the two outputs; a rerun replaces
+    both. Returns the clean table.
+    """
+    from larder.operators.ingest import classify_events, clean_rows, quarantined_rows
+
+    root = job_dir(spark, "ingest_website_activity", data_dir)
+    classified = classify_events(read_table(spark, data_dir, "website_activity"))
+    write_and_read(quarantined_rows(classified), f"{root}/quarantine")
+    return write_and_read(clean_rows(classified), f"{root}/clean", partition_by=["day"])
