@@ -233,3 +233,14 @@ def ingest_website_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = classify_events(read_table(spark, data_dir, "website_activity"))
     write_and_read(quarantined_rows(classified), f"{root}/quarantine")
     return write_and_read(clean_rows(classified), f"{root}/clean", partition_by=["day"])
+
+
+def recipe_coview_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of recipes in the graph of recipes viewed in the same session."""
+    from larder.operators.graph import coview_pagerank
+
+    views = _events(spark, data_dir).where(
+        F.col("is_view") & F.col("session_id").isNotNull() & F.col("recipe_id").isNotNull())
+    incidence = views.select(F.col("session_id").alias("grp"), F.col("recipe_id").alias("item")).distinct()
+    ranks = coview_pagerank(incidence, damping)
+    return ranks.select(F.col("item").alias("recipe_id"), F.col("groups").alias("sessions"), "rank")

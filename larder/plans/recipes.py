@@ -93,3 +93,28 @@ def customer_top_recipes(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 def survey_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     survey, customers, tags = read_tables(spark, data_dir, "customer_survey", "customer_data", "recipe_tags")
     return tg.survey_quality_report(survey, customers, tags)
+
+
+def similar_recipes(spark: SparkSession, data_dir: str, threshold: float = 0.8, min_tags: int = 3) -> DataFrame:
+    """Recipe pairs whose tag sets (of at least ``min_tags`` tags) have Jaccard >= ``threshold``."""
+    from larder.operators.similarity import similar_sets
+
+    recipe = read_table(spark, data_dir, "recipe")
+    sets = recipe.select("recipe_id", tg.tag_set(F.col("tag_list")).alias("tags")).where(
+        F.size("tags") >= min_tags)
+    return similar_sets(sets, "recipe_id", "tags", threshold).select(
+        "recipe_id_a", "recipe_id_b", F.col("jaccard").cast("double"))
+
+
+def tag_clusters(spark: SparkSession, data_dir: str, min_recipes: int = 25) -> DataFrame:
+    """Connected components of tags linked by co-occurring in at least ``min_recipes`` recipes."""
+    from larder.operators.graph import connected_components
+
+    recipe = read_table(spark, data_dir, "recipe")
+    nodes = tg.recipe_tag_sets(recipe).select(F.col("tag").alias("node")).distinct()
+    edges = tg.tag_cooccurrence(recipe).where(F.col("recipes") >= min_recipes).select(
+        F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("tag"), F.col("component").alias("cluster"),
+                                                 "cluster_size")

@@ -10,6 +10,7 @@ resume each other's streams.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,17 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return spark.read.schema(df.schema).parquet(path) if not partition_by else (
         spark.read.parquet(path).select(*df.columns)
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint location and read it back.
+
+    Used by iterative jobs to cut lineage between steps: unlike an eager
+    ``checkpoint()``, which runs the plan twice (once to count, once to write),
+    this computes each step exactly once, and the result survives the loss of
+    any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/larder/_steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
