@@ -118,3 +118,13 @@ def tag_clusters(spark: SparkSession, data_dir: str, min_recipes: int = 25) -> D
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("tag"), F.col("component").alias("cluster"),
                                                  "cluster_size")
+
+
+def shared_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email addresses (trimmed, lower-cased) held by two or more customer ids."""
+    customers = read_table(spark, data_dir, "customer_data")
+    keyed = customers.select("customer_id", F.lower(F.trim("email")).alias("email_key")).where(
+        F.col("email_key").isNotNull() & (F.col("email_key") != ""))
+    per = keyed.groupBy("email_key").agg(F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
+    per = per.withColumn("customers", F.size("customer_ids").cast("long")).where(F.col("customers") >= 2)
+    return per.select("email_key", "customers", "customer_ids")
