@@ -11,9 +11,10 @@ sizes. A point is settled at the first size where a proven lower bound on the
 distance to anything outside its block exceeds its k-th best rounded distance,
 so the answer is exact; only points left unsettled move to the next, coarser
 size. The coarsest size covers the whole globe, so every point ends settled.
-Each round's small result is checkpointed to the shared checkpoint folder,
-which cuts the lineage between rounds and lets the loop stop as soon as no
-point is left.
+The distinct points and sites are written once up front and each round's
+small result is written to the shared checkpoint folder, which keeps every
+round from re-deriving its inputs, cuts the lineage between rounds and lets
+the loop stop as soon as no point is left.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, haversine_m, parse_point
 from larder.functions.text import title_key, upper_key
-from larder.sources.sinks import shared_dir
+from larder.sources.sinks import materialize
 
 # Cell edge lengths in degrees for successive search rounds; each divides both
 # 180 and 360, so cells tile the globe exactly and wrap cleanly at 180 degrees.
-CELL_SCHEDULE = (2.0, 10.0, 180.0)
+CELL_SCHEDULE = (5.0, 20.0, 180.0)
 
 
 def distinct_gazetteer(cities: DataFrame) -> DataFrame:
@@ -181,10 +182,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
     """
     item_key = list(item_key or site_key)
     pk = list(point_key)
-    spark = points.sparkSession
-    shared_dir(spark)
     done = []
-    remaining = points.select(*pk, "lon", "lat")
+    remaining = materialize(points.select(*pk, "lon", "lat"))
+    sites = materialize(sites)
     for r, size in enumerate(schedule):
         last = r == len(schedule) - 1
         s = sites.withColumns({"ci": _cell(F.col("site_lat"), 90.0, size),
@@ -209,7 +209,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
             bound = _block_bound_m(F.col("lon"), F.col("lat"), size)
             ok = (F.col("_found") >= k) & (bound >= score_limit_m(F.col("_kth")) + F.lit(1.0))
         settled = ranked.withColumn("_ok", ok).where(F.col("rank") <= k).select(
-            *pk, *item_key, "metres", "score", "rank", "_ok").checkpoint()
+            *pk, *item_key, "metres", "score", "rank", "_ok")
+        settled = materialize(settled)
         done.append(settled.where("_ok").drop("_ok"))
         if last:
             break
