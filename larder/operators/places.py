@@ -19,6 +19,7 @@ the loop stop as soon as no point is left.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -221,3 +222,40 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
     for d in done[1:]:
         out = out.unionByName(d)
     return out
+
+
+def _unit(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    la, lo = F.radians(lat), F.radians(lon)
+    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
+
+
+def some_pair_at_least(points: DataFrame, sites: DataFrame, limit_m: float) -> bool:
+    """Whether any (point, site) pair is at least ``limit_m`` metres apart, without pairing them.
+
+    First a bound: if every location lies in a spherical cap of angular radius
+    t around the mean direction, no pair is farther than 2t. Only when that
+    bound is not enough, the exact test runs: the farthest site from p is the
+    nearest site to p's antipode, at pi R minus that distance, found with the
+    same grid search as :func:`nearest_sites`. Inputs have ``lon``/``lat``
+    (points) and ``site_lon``/``site_lat`` (sites), valid or NULL.
+    """
+    both = points.select("lon", "lat").unionByName(
+        sites.select(F.col("site_lon").alias("lon"), F.col("site_lat").alias("lat"))).where(F.col("lon").isNotNull())
+    x, y, z = _unit(F.col("lon"), F.col("lat"))
+    cx, cy, cz, n = both.agg(F.avg(x), F.avg(y), F.avg(z), F.count(F.lit(1))).first()
+    if not n or points.where(F.col("lon").isNotNull()).isEmpty() or sites.where(F.col("site_lon").isNotNull()).isEmpty():
+        return False
+    norm = (cx * cx + cy * cy + cz * cz) ** 0.5
+    if norm > 1e-9:
+        dot = (x * cx + y * cy + z * cz) / norm
+        theta = both.agg(F.max(F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot))))).first()[0]
+        if 2 * theta * EARTH_RADIUS_M < limit_m:
+            return False
+    anti = points.where(F.col("lon").isNotNull()).select(
+        F.when(F.col("lon") > 0, F.col("lon") - 180.0).otherwise(F.col("lon") + 180.0).alias("lon"),
+        (-F.col("lat")).alias("lat")).distinct().withColumns({"_plon": F.col("lon"), "_plat": F.col("lat")})
+    s = sites.where(F.col("site_lon").isNotNull()).select("site_lon", "site_lat").distinct()
+    near = nearest_sites(anti, s, ["_plon", "_plat"], ["site_lon", "site_lat"], 1, True,
+                         lambda m: m, lambda score: score)
+    least = near.agg(F.min("metres")).first()[0]
+    return least is not None and math.pi * EARTH_RADIUS_M - least >= limit_m

@@ -21,7 +21,8 @@ from larder.operators import tags as tg
 from larder.sources import read_table, read_tables
 from larder.sources.sinks import job_dir, write_and_read
 
-HUBS = (("chicago", "CHICAGO", "IL"), ("gary", "GARY", "IN"))
+# Smallest unrounded mileage that rounds to 10,000.00, the first value decimal(6,2) cannot hold.
+MAX_MILES_2DP = 9999.995
 TITLE_HUBS = (("chicago", "Chicago", "IL"), ("gary", "Gary", "IN"))
 
 
@@ -62,7 +63,8 @@ def nearest_supplier_pairs(customers: DataFrame, addresses: DataFrame, suppliers
     Distances are searched per distinct customer location, never per customer:
     customers sharing a place share one search. A customer with several
     locations keeps the pairs at the least over all of them; ties are all
-    kept. Repeated matches repeat rows. A customer whose every pair has a NULL
+    kept. Repeated matches repeat rows. Any pair 10,000 miles or more apart is
+    an error, found without pairing everyone (see ``some_pair_at_least``). A customer whose every pair has a NULL
     distance (no valid location, or no located supplier with one) ties at
     NULL with all supplier matches, which are then all returned.
     """
@@ -73,6 +75,8 @@ def nearest_supplier_pairs(customers: DataFrame, addresses: DataFrame, suppliers
              .agg(F.count(F.lit(1)).alias("_copies")))
     points = (loc.where(F.col("lon").isNotNull()).select("lon", "lat").distinct()
               .withColumns({"p_lon": F.col("lon"), "p_lat": F.col("lat")}))
+    if pl.some_pair_at_least(points, sites, MAX_MILES_2DP / MILES_PER_METRE):
+        raise ValueError("a customer and a supplier are 10,000 miles or more apart; distance_miles cannot hold it")
     near = pl.nearest_sites(points, sites.select("supplier_id", "site_lon", "site_lat"), ["p_lon", "p_lat"],
                             ["supplier_id", "site_lon", "site_lat"], 1, True, _score, _score_limit_m)
     near = near.join(sites, ["supplier_id", "site_lon", "site_lat"])
