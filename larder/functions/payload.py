@@ -11,6 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def fields_text(payload: Column, keys: list[str]) -> Column:
+    """Struct of the named top-level fields as text, read in one streaming pass.
+
+    Cheaper than building a VARIANT when only a few scalar fields are needed.
+    A field holding a number or a nested value yields its JSON text; bad JSON,
+    a non-object payload or a missing key gives NULL.
+    """
+    schema = ", ".join(f"`{k}` string" for k in keys)
+    return F.from_json(payload, schema)
+
+
 def parse(payload: Column) -> Column:
     return F.try_parse_json(payload)
 

@@ -26,18 +26,13 @@ def parse_events(activity: DataFrame, with_query: bool = False) -> DataFrame:
 
     ``is_view`` is ``event ILIKE 'view_recipe'``; ``is_search`` is ``event`` equal
     to ``search`` ignoring case. ``event_norm`` is the name lower-cased and
-    trimmed. The VARIANT is dropped right here so it never crosses a shuffle.
+    trimmed. Only the extracted text fields leave this step, so the raw
+    payload never crosses a shuffle.
     """
-    v = payload.parse(F.col("event_details"))
-    cols = [
-        "event_id", "session_id", "event_timestamp",
-        day_of(F.col("event_timestamp")).alias("day"),
-        payload.field_text(v, "event").alias("event"),
-        payload.field_text(v, "recipe_id").alias("recipe_id"),
-    ]
-    if with_query:
-        cols.append(payload.field_text(v, "query").alias("query"))
-    out = activity.select(*cols)
+    keys = ["event", "recipe_id"] + (["query"] if with_query else [])
+    fields = payload.fields_text(F.col("event_details"), keys)
+    cols = ["event_id", "session_id", "event_timestamp", day_of(F.col("event_timestamp")).alias("day")]
+    out = activity.select(*cols, fields.alias("_f")).select(*cols[:3], "day", *[F.col(f"_f.{k}").alias(k) for k in keys])
     return out.withColumns({
         "is_view": payload.is_view(F.col("event")),
         "is_search": payload.is_search(F.col("event")),
@@ -239,3 +234,4 @@ def inactivity_visits(events: DataFrame, gap: str = VIEW_GAP) -> DataFrame:
     return numbered.groupBy("session_id", visit.alias("visit_number")).agg(
         F.min("event_timestamp").alias("start_time"), F.max("event_timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("events"))
+
