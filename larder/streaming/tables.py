@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.sources.schemas import SCHEMAS
-from larder.sources.sinks import shared_dir
+from larder.sources.sinks import materialize
 
 
 def event_source(spark: SparkSession, folder: str, pattern: str = "website_activity.parquet",
@@ -51,14 +51,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 def upsert(rows: DataFrame, path: str, keys: list[str], part: str) -> None:
     """Insert or replace ``rows`` by ``keys`` in the table at ``path`` partitioned by ``part``."""
     spark = rows.sparkSession
-    shared_dir(spark)
-    new = rows.checkpoint()
+    new = materialize(rows)
     old = read_if_exists(spark, path, new.schema)
     if old is not None:
         touched = new.select(part).distinct()
         old = old.join(touched, _same(old, touched, [part]), "left_semi")
         keep = old.join(new, _same(old, new, keys), "left_anti")
-        new = keep.select(*new.columns).unionByName(new).checkpoint()
+        new = materialize(keep.select(*new.columns).unionByName(new))
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
