@@ -279,8 +279,10 @@ def window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     side instead of sorted in one task.
     """
     o = _orders(spark, data_dir)
-    b = o.groupBy("o_custkey").agg(F.min("o_orderdate").alias("first_date"), F.max("o_orderdate").alias("last_date"))
-    return o.select("o_custkey", "o_orderkey").join(b, "o_custkey")
+    b = o.groupBy(F.col("o_custkey").alias("_k")).agg(
+        F.min("o_orderdate").alias("first_date"), F.max("o_orderdate").alias("last_date"))
+    rows = o.select("o_custkey", "o_orderkey")
+    return rows.join(b, rows.o_custkey.eqNullSafe(b._k)).drop("_k")
 
 
 def window_conditional_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,10 +294,15 @@ def window_conditional_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the number of distinct priorities among its customer's orders."""
+    """Each order with the number of distinct priorities among its customer's orders.
+
+    Spark has no distinct window aggregate, so the count is grouped and joined
+    back NULL-safely, which also keeps a large customer's orders off one task.
+    """
     o = _orders(spark, data_dir)
-    n = o.groupBy("o_custkey").agg(F.count_distinct("o_orderpriority").alias("priorities"))
-    return o.select("o_custkey", "o_orderkey").join(n, "o_custkey")
+    n = o.groupBy(F.col("o_custkey").alias("_k")).agg(F.count_distinct("o_orderpriority").alias("priorities"))
+    rows = o.select("o_custkey", "o_orderkey")
+    return rows.join(n, rows.o_custkey.eqNullSafe(n._k)).drop("_k")
 
 
 # Sorting ---------------------------------------------------------------------

@@ -1,3 +1,2 @@
 -- Each order with the number of distinct priorities of its customer.
-select o.o_custkey, o.o_orderkey, n.priorities from orders o join
-(select o_custkey, count(distinct o_orderpriority) as priorities from orders group by 1) n on n.o_custkey = o.o_custkey
+select o_custkey, o_orderkey, count(distinct o_orderpriority) over (partition by o_custkey) as priorities from orders
