@@ -8,8 +8,6 @@ NULL too.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +76,3 @@ def whole_miles(metres: Column) -> Column:
     """Metres / 1609, rounded half away from zero to a whole number."""
     return F.round(metres / F.lit(float(METRES_PER_MILE)), 0).cast("long")
 
-
-def angular_metres(degrees: float, radius: float = EARTH_RADIUS_M) -> float:
-    return math.radians(degrees) * radius

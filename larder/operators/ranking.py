@@ -61,11 +61,10 @@ def joined_in_rank_order(rank_col: str, value: Column, sep: str = ", ") -> Colum
     return F.array_join(F.transform(pairs, lambda p: p["v"]), sep)
 
 
-def summarize_top_lines(ranked: DataFrame, key: str, rank_col: str, date_col: str,
-                        order_key_col: str, price_col: str) -> list[Column]:
-    """Aggregates summarising the kept lines of a group: latest date, keys, total."""
+def summarize_top_lines(rank_col: str, date_col: str, order_key_col: str, price_col: str) -> list[Column]:
+    """Aggregates summarising a group's kept lines: latest date, order keys in rank order, total price."""
     return [
         F.max(date_col).alias("last_order_date"),
         joined_in_rank_order(rank_col, F.col(order_key_col)).alias("order_numbers"),
-        F.sum(price_col).alias("total_spent"),
+        F.sum(price_col).cast("decimal(20,2)").alias("total_spent"),
     ]

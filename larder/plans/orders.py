@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.casts import round_to_long, to_money
-from larder.operators.ranking import joined_in_rank_order, pivot_ranked, top_n_per_group
+from larder.operators.ranking import pivot_ranked, summarize_top_lines, top_n_per_group
 from larder.sources import read_tables
 
 PART_COLUMNS = {"part_{i}_key": "part_key", "part_{i}_quantity": "quantity", "part_{i}_price": "price"}
@@ -47,11 +47,7 @@ def _ranked_lines(lines: DataFrame, n: int) -> DataFrame:
 
 
 def _summary(n: int) -> list:
-    return [
-        F.max("order_date").alias("last_order_date"),
-        joined_in_rank_order("line_rank", F.col("order_key")).alias("order_numbers"),
-        F.sum("price").cast("decimal(20,2)").alias("total_spent"),
-    ]
+    return summarize_top_lines("line_rank", "order_date", "order_key", "price")
 
 
 def top_urgent_lines(customer: DataFrame, orders: DataFrame, lineitem: DataFrame,

@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.sources.schemas import SCHEMAS
 from larder.sources.sinks import materialize
