@@ -1,4 +1,7 @@
-"""Small hand-worked cases for the main jobs, written as tables in a scratch folder."""
+"""Small hand-worked cases for the main jobs, written as tables in a scratch folder.
+
+All names, addresses and events here are made up for the tests.
+"""
 
 import datetime as dt
 import os
