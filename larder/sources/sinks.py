@@ -17,20 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by the session.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a single-machine session with neither set gets a private folder of
+    its own; on a cluster the setting is required.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.larder.shared.dir", None)
     if configured:
         return configured.rstrip("/")
-    ctx = getattr(spark, "sparkContext", None)
-    current = ctx.getCheckpointDir() if ctx is not None else None
-    if current:
-        return current.rstrip("/")
-    if ctx is not None and ctx.master.startswith("local"):
-        # A single-machine session with no folder configured: one private
-        # folder per session is shared by everything that session runs.
+    try:
+        ctx = spark.sparkContext
+    except Exception:
+        ctx = None
+    if ctx is not None:
+        current = ctx.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if ctx.master.startswith("local"):
+            ctx.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+            return ctx.getCheckpointDir().rstrip("/")
+    elif (spark.conf.get("spark.master", None) or "").startswith("local"):
         folder = tempfile.mkdtemp(prefix="larder-")
-        ctx.setCheckpointDir(folder)
-        return ctx.getCheckpointDir().rstrip("/")
+        spark.conf.set("spark.larder.shared.dir", folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
     )
