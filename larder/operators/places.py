@@ -167,7 +167,7 @@ def _block_cells(lon: Column, lat: Column, size: float) -> Column:
 def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str], site_key: Sequence[str],
                   k: int, ties: bool, to_score: Callable[[Column], Column],
                   score_limit_m: Callable[[Column], Column], item_key: Sequence[str] | None = None,
-                  schedule: Sequence[float] = CELL_SCHEDULE) -> DataFrame:
+                  schedule: Sequence[float] = CELL_SCHEDULE, inputs_written: bool = False) -> DataFrame:
     """Exact k-nearest sites of every point by a rounded distance score.
 
     ``points`` has ``point_key`` columns plus valid ``lon``/``lat``; ``sites``
@@ -179,13 +179,15 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
     several sites takes its least score. With ``ties`` the result keeps every
     item ranked ``<= k`` by ``rank`` on the score; otherwise items are numbered
     by (score, item_key) with ``row_number``. Returns point keys, item keys,
-    ``metres``, ``score`` and ``rank``.
+    ``metres``, ``score`` and ``rank``. ``inputs_written`` says both inputs are
+    already materialised tables, so they are not written again.
     """
     item_key = list(item_key or site_key)
     pk = list(point_key)
     done = []
-    remaining = materialize(points.select(*pk, "lon", "lat"))
-    sites = materialize(sites)
+    remaining = points.select(*pk, "lon", "lat")
+    if not inputs_written:
+        remaining, sites = materialize(remaining), materialize(sites)
     for r, size in enumerate(schedule):
         last = r == len(schedule) - 1
         s = sites.withColumns({"ci": _cell(F.col("site_lat"), 90.0, size),
@@ -239,11 +241,13 @@ def some_pair_at_least(points: DataFrame, sites: DataFrame, limit_m: float) -> b
     same grid search as :func:`nearest_sites`. Inputs have ``lon``/``lat``
     (points) and ``site_lon``/``site_lat`` (sites), valid or NULL.
     """
-    both = points.select("lon", "lat").unionByName(
-        sites.select(F.col("site_lon").alias("lon"), F.col("site_lat").alias("lat"))).where(F.col("lon").isNotNull())
+    both = points.select("lon", "lat", F.lit(True).alias("_p")).unionByName(
+        sites.select(F.col("site_lon").alias("lon"), F.col("site_lat").alias("lat"), F.lit(False).alias("_p"))
+    ).where(F.col("lon").isNotNull())
     x, y, z = _unit(F.col("lon"), F.col("lat"))
-    cx, cy, cz, n = both.agg(F.avg(x), F.avg(y), F.avg(z), F.count(F.lit(1))).first()
-    if not n or points.where(F.col("lon").isNotNull()).isEmpty() or sites.where(F.col("site_lon").isNotNull()).isEmpty():
+    cx, cy, cz, n_points, n_sites = both.agg(
+        F.avg(x), F.avg(y), F.avg(z), F.count(F.when(F.col("_p"), 1)), F.count(F.when(~F.col("_p"), 1))).first()
+    if not n_points or not n_sites:
         return False
     norm = (cx * cx + cy * cy + cz * cz) ** 0.5
     if norm > 1e-9:

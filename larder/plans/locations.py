@@ -19,7 +19,7 @@ from larder.functions.text import blank_to_null, upper_key
 from larder.operators import places as pl
 from larder.operators import tags as tg
 from larder.sources import read_table, read_tables
-from larder.sources.sinks import job_dir, write_and_read
+from larder.sources.sinks import job_dir, materialize, write_and_read
 
 # Smallest unrounded mileage that rounds to 10,000.00, the first value decimal(6,2) cannot hold.
 MAX_MILES_2DP = 9999.995
@@ -73,12 +73,13 @@ def nearest_supplier_pairs(customers: DataFrame, addresses: DataFrame, suppliers
     sites = (sup.where(F.col("lon").isNotNull())
              .groupBy("supplier_id", F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat"))
              .agg(F.count(F.lit(1)).alias("_copies")))
-    points = (loc.where(F.col("lon").isNotNull()).select("lon", "lat").distinct()
-              .withColumns({"p_lon": F.col("lon"), "p_lat": F.col("lat")}))
-    if pl.some_pair_at_least(points, sites, MAX_MILES_2DP / MILES_PER_METRE):
+    points = materialize(loc.where(F.col("lon").isNotNull()).select("lon", "lat").distinct()
+                         .withColumns({"p_lon": F.col("lon"), "p_lat": F.col("lat")}))
+    site_points = materialize(sites.select("supplier_id", "site_lon", "site_lat"))
+    if pl.some_pair_at_least(points, site_points, MAX_MILES_2DP / MILES_PER_METRE):
         raise ValueError("a customer and a supplier are 10,000 miles or more apart; distance_miles cannot hold it")
-    near = pl.nearest_sites(points, sites.select("supplier_id", "site_lon", "site_lat"), ["p_lon", "p_lat"],
-                            ["supplier_id", "site_lon", "site_lat"], 1, True, _score, _score_limit_m)
+    near = pl.nearest_sites(points, site_points, ["p_lon", "p_lat"], ["supplier_id", "site_lon", "site_lat"], 1, True,
+                            _score, _score_limit_m, inputs_written=True)
     near = near.join(sites, ["supplier_id", "site_lon", "site_lat"])
     pairs = loc.join(near, (loc.lon == near.p_lon) & (loc.lat == near.p_lat))
     best = F.min("score").over(Window.partitionBy("customer_id"))
