@@ -126,7 +126,7 @@ def anchor_pairs(gazetteer: DataFrame, anchors: Sequence[tuple[str, str, str]])
     return out
 
 
-def _cell(v: Column, offset: float, size: float) -> Column:
+def cell_index(v: Column, offset: float, size: float) -> Column:
     """Cell index of a coordinate; the top edge (latitude 90) stays in the last cell."""
     n = round(2 * offset / size)
     c = F.floor((v + F.lit(offset)) / F.lit(size)).cast("long")
@@ -136,7 +136,7 @@ def _cell(v: Column, offset: float, size: float) -> Column:
 def _block_bound_m(lon: Column, lat: Column, size: float) -> Column:
     """Lower bound in metres on the distance from a point to anything outside its 3 x 3 cell block."""
     n_lon = round(360 / size)
-    i, j = _cell(lat, 90.0, size), _cell(lon, 180.0, size)
+    i, j = cell_index(lat, 90.0, size), cell_index(lon, 180.0, size)
     lat_lo = (i - 1) * size - 90.0
     lat_hi = (i + 2) * size - 90.0
     inf = F.lit(float("inf"))
@@ -155,7 +155,7 @@ def _block_bound_m(lon: Column, lat: Column, size: float) -> Column:
 def _block_cells(lon: Column, lat: Column, size: float) -> Column:
     """Array of (ci, cj) structs of the 3 x 3 block around the point's cell, longitude wrapped."""
     n_lat, n_lon = round(180 / size), round(360 / size)
-    i, j = _cell(lat, 90.0, size), _cell(lon, 180.0, size)
+    i, j = cell_index(lat, 90.0, size), cell_index(lon, 180.0, size)
     di = F.filter(F.sequence(i - 1, i + 1), lambda x: (x >= 0) & (x < n_lat))
     if n_lon > 3:
         dj = F.transform(F.sequence(j - 1, j + 1), lambda x: F.pmod(x, F.lit(n_lon)))
@@ -190,8 +190,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
         remaining, sites = materialize(remaining), materialize(sites)
     for r, size in enumerate(schedule):
         last = r == len(schedule) - 1
-        s = sites.withColumns({"ci": _cell(F.col("site_lat"), 90.0, size),
-                               "cj": _cell(F.col("site_lon"), 180.0, size)})
+        s = sites.withColumns({"ci": cell_index(F.col("site_lat"), 90.0, size),
+                               "cj": cell_index(F.col("site_lon"), 180.0, size)})
         p = remaining.select(*pk, "lon", "lat", F.explode(_block_cells(F.col("lon"), F.col("lat"), size)).alias("_b"))
         p = p.select(*pk, "lon", "lat", F.col("_b.ci").alias("ci"), F.col("_b.cj").alias("cj"))
         cand = p.join(s, ["ci", "cj"]).withColumn(
@@ -226,7 +226,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: Sequence[str],
     return out
 
 
-def _unit(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    """The point as a 3-D unit vector (x towards lon 0, z towards the north pole)."""
     la, lo = F.radians(lat), F.radians(lon)
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
@@ -244,7 +245,7 @@ def some_pair_at_least(points: DataFrame, sites: DataFrame, limit_m: float) -> b
     both = points.select("lon", "lat", F.lit(True).alias("_p")).unionByName(
         sites.select(F.col("site_lon").alias("lon"), F.col("site_lat").alias("lat"), F.lit(False).alias("_p"))
     ).where(F.col("lon").isNotNull())
-    x, y, z = _unit(F.col("lon"), F.col("lat"))
+    x, y, z = unit_vector(F.col("lon"), F.col("lat"))
     cx, cy, cz, n_points, n_sites = both.agg(
         F.avg(x), F.avg(y), F.avg(z), F.count(F.when(F.col("_p"), 1)), F.count(F.when(~F.col("_p"), 1))).first()
     if not n_points or not n_sites:

@@ -11,6 +11,8 @@ NULL distances.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -286,11 +288,11 @@ def places_within_radius(spark: SparkSession, data_dir: str, radius_miles: float
     places = pl.valid_places(read_table(spark, data_dir, "us_cities"))
     radius_m = radius_miles / MILES_PER_METRE
     ang = radius_m / pl.EARTH_RADIUS_M
-    import math
-    assert math.degrees(ang) < cell_deg
+    if math.degrees(ang) >= cell_deg:
+        raise ValueError("cell_deg must exceed the radius in degrees of arc")
     n_lat, n_lon = round(180 / cell_deg), round(360 / cell_deg)
-    i = pl._cell(F.col("lat"), 90.0, cell_deg)
-    j = pl._cell(F.col("lon"), 180.0, cell_deg)
+    i = pl.cell_index(F.col("lat"), 90.0, cell_deg)
+    j = pl.cell_index(F.col("lon"), 180.0, cell_deg)
     cos_lat = F.cos(F.radians("lat"))
     span = F.when(cos_lat > math.sin(ang), F.degrees(F.asin(F.lit(math.sin(ang)) / cos_lat)))
     lo = F.when(span.isNull(), F.lit(0)).otherwise(F.floor((F.col("lon") + 180.0 - span) / cell_deg))
