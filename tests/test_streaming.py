@@ -94,3 +94,17 @@ def test_ingest(spark, feed):
     assert_same_rows(got, spark_rows(clean_rows(classified)))
     q = quarantined_rows(classified)
     assert_same_rows(spark_rows(spark.read.parquet(f"{out}/quarantine").select(*q.columns)), spark_rows(q))
+
+
+def test_upsert_is_idempotent_and_null_safe(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    from larder.streaming.tables import upsert
+
+    schema = "day date, k string, n long"
+    first = spark.createDataFrame([(None, None, 1), (None, "a", 2)], schema)
+    upsert(first, out, ["day", "k"], "day")
+    again = spark.createDataFrame([(None, None, 5), (None, "b", 3)], schema)
+    upsert(again, out, ["day", "k"], "day")
+    upsert(again, out, ["day", "k"], "day")
+    got = sorted((r.k or "", r.n) for r in spark.read.parquet(out).collect())
+    assert got == [("", 5), ("a", 2), ("b", 3)]
