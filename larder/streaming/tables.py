@@ -57,13 +57,18 @@ def upsert(rows: DataFrame, path: str, keys: list[str], part: str) -> None:
         old = old.join(touched, _same(old, touched, [part]), "left_semi")
         keep = old.join(new, _same(old, new, keys), "left_anti")
         new = materialize(keep.select(*new.columns).unionByName(new))
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+    replace_partitions(new, path, part)
 
 
 def replace_partitions(rows: DataFrame, path: str, part: str) -> None:
-    """Overwrite exactly the partitions present in ``rows``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite exactly the partitions present in ``rows``.
+
+    Rows are first gathered by partition value, so each touched partition is
+    written as one file by one task instead of one small file per task (micro
+    batches do not get adaptive coalescing). The rows written here are
+    per-batch aggregates, so one task per partition value stays small.
+    """
+    (rows.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
 
