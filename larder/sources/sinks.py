@@ -54,6 +54,10 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing whatever a previous run wrote there."""
+    if partition_by:
+        # Group rows by partition value so each partition gets few, well-sized
+        # files; adaptive execution splits large groups and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -163,7 +163,7 @@ def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("day", day_of(F.col("event_timestamp"))).repartition("day").write.mode("overwrite")
+        (batch.withColumn("day", day_of(F.col("event_timestamp"))).hint("rebalance", "day").write.mode("overwrite")
          .partitionBy("day").parquet(f"{landing}/_batch={batch_id}"))
         rows = spark.read.parquet(landing).select(*RAW_COLUMNS, "day")
         sessions = batch.select("session_id").distinct()

@@ -68,7 +68,7 @@ def replace_partitions(rows: DataFrame, path: str, part: str) -> None:
     batches do not get adaptive coalescing). The rows written here are
     per-batch aggregates, so one task per partition value stays small.
     """
-    (rows.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
 
