@@ -6,7 +6,7 @@ _HERE = Path(__file__).parent
 
 
 def sql_text(name: str) -> str:
-    """Reference SQL (DuckDB dialect) stating what the job ``name`` returns."""
+    """Expected-result SQL (DuckDB dialect) stating what the job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference rows, as multisets of normalised rows."""
+"""Comparing a Spark result with expected rows, as multisets of normalised rows."""
 
 from __future__ import annotations
 

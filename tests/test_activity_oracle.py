@@ -1,4 +1,4 @@
-"""Event-log jobs against their reference SQL on the sf0.01 tables."""
+"""Event-log jobs against their expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
@@ -22,7 +22,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_sql(spark, sf001, con, name):
     got = spark_rows(getattr(jobs, name)(spark, sf001), digits=5)
     want = duck_rows(con, sql_text(name), digits=5)
     assert_same_rows(got, want)
