@@ -235,3 +235,49 @@ def inactivity_visits(events: DataFrame, gap: str = VIEW_GAP) -> DataFrame:
         F.min("event_timestamp").alias("start_time"), F.max("event_timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("events"))
 
+
+
+def next_recipe_transitions(events: DataFrame) -> DataFrame:
+    """Counts of (recipe, next different recipe) viewed one after the other in a session.
+
+    Views are ordered by time, then event id. As in ``inactivity_visits`` a
+    session is cut into hour chunks so no task holds a whole session: ``lead``
+    pairs the views inside a chunk, and a second window over only the first and
+    last view of each chunk (at most two rows per session hour) pairs the last
+    view of a chunk with the first view of the session's next chunk. Both come
+    from one windowed pass, so the log is scanned and shuffled once. A view
+    followed by the same recipe is a re-view, not a move, and is not counted;
+    copies of an event sit next to each other in that order, so they only form
+    such pairs and need no removal. The pair counts combine on the map side,
+    so a hot pair reaches the shuffle as one partial row per task.
+    """
+    views = events.where(
+        F.col("is_view") & F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
+        & F.col("recipe_id").isNotNull()
+    ).select("session_id", "event_id", "event_timestamp", "recipe_id",
+             hour_of(F.col("event_timestamp")).alias("chunk"))
+    w = Window.partitionBy("session_id", "chunk").orderBy("event_timestamp", "event_id")
+    views = views.withColumns({
+        "next_recipe_id": F.lead("recipe_id").over(w), "_head": F.lag("event_id").over(w).isNull()})
+    inside = views.where(F.col("next_recipe_id").isNotNull()).select("recipe_id", "next_recipe_id")
+    edges = views.where(F.col("next_recipe_id").isNull() | F.col("_head"))
+    ew = Window.partitionBy("session_id").orderBy("chunk", "event_timestamp", "event_id")
+    across = edges.withColumn("_after", F.lead("recipe_id").over(ew)).where(
+        F.col("next_recipe_id").isNull()).select("recipe_id", F.col("_after").alias("next_recipe_id"))
+    pairs = inside.unionByName(across).where(
+        F.col("next_recipe_id").isNotNull() & (F.col("next_recipe_id") != F.col("recipe_id")))
+    return pairs.groupBy("recipe_id", "next_recipe_id").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def most_frequent_next(transitions: DataFrame) -> DataFrame:
+    """Each recipe's most frequent next recipe(s), ties kept, with its share of the recipe's moves.
+
+    The window runs over already-aggregated pairs, so a partition holds at
+    most one row per distinct successor of the recipe.
+    """
+    w = Window.partitionBy("recipe_id")
+    ranked = transitions.withColumns({
+        "_top": F.max("transitions").over(w), "_total": F.sum("transitions").over(w)})
+    return ranked.where(F.col("transitions") == F.col("_top")).select(
+        "recipe_id", "next_recipe_id", "transitions",
+        F.round(F.col("transitions") / F.col("_total"), 6).alias("share"))

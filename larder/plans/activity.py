@@ -244,3 +244,19 @@ def recipe_coview_rank(spark: SparkSession, data_dir: str, damping: float = 0.85
     incidence = views.select(F.col("session_id").alias("grp"), F.col("recipe_id").alias("item")).distinct()
     ranks = coview_pagerank(incidence, damping)
     return ranks.select(F.col("item").alias("recipe_id"), F.col("groups").alias("sessions"), "rank")
+
+
+def session_recipe_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each viewed recipe, the recipe(s) most often viewed right after it in a session.
+
+    Shows which recipe people move on to next, for "viewed next" links and
+    catalogue navigation; ``share`` is that successor's part of all moves from
+    the recipe to a different one. Both recipes carry their names when known.
+    """
+    best = ev.most_frequent_next(ev.next_recipe_transitions(_events(spark, data_dir)))
+    names = _recipe_names(spark, data_dir)
+    nxt = names.select(F.col("_rid").alias("_nid"), F.col("recipe_name").alias("next_recipe_name"))
+    out = (best.join(names, _recipe_key(best.recipe_id) == names._rid, "left")
+           .join(nxt, _recipe_key(best.next_recipe_id) == nxt._nid, "left"))
+    return out.select("recipe_id", "recipe_name", "next_recipe_id", "next_recipe_name",
+                      "transitions", "share")

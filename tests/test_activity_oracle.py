@@ -12,7 +12,7 @@ NAMES = [
     "daily_top_recipe", "top_recipes_per_day", "hourly_event_counts", "session_event_paths",
     "daily_funnel", "multi_day_sessions", "duplicate_events", "dedupe_website_activity",
     "top_recipes_overall", "recipe_engagement", "recipe_views_by_tag", "top_search_queries",
-    "inactivity_visits", "payload_key_profile", "daily_activity_report",
+    "inactivity_visits", "payload_key_profile", "daily_activity_report", "session_recipe_sequences",
 ]
 
 

@@ -92,3 +92,31 @@ def test_daily_activity_report_null_day_and_session(spark):
     got = {r.day: tuple(r)[1:] for r in activity.daily_activity_report(spark, _write(spark, {"website_activity": rows})).collect()}
     assert got[dt.date(2024, 1, 1)] == (0, 5.0, None, None)
     assert got[None] == (1, None, None, None)
+
+
+def test_session_recipe_sequences_case(spark):
+    ts = dt.datetime.fromisoformat
+    rows = [
+        (1, "s1", ts("2024-01-01 10:10:00"), '{"event":"view_recipe","recipe_id":"1"}'),
+        (2, "s1", ts("2024-01-01 10:20:00"), '{"event":"view_recipe","recipe_id":"2"}'),
+        (2, "s1", ts("2024-01-01 10:20:00"), '{"event":"view_recipe","recipe_id":"2"}'),  # a copy
+        (3, "s1", ts("2024-01-01 10:50:00"), '{"event":"VIEW_RECIPE","recipe_id":"2"}'),  # a re-view
+        (4, "s1", ts("2024-01-01 11:05:00"), '{"event":"view_recipe","recipe_id":"3"}'),  # next hour
+        (5, "s1", ts("2024-01-01 11:06:00"), '{"event":"search","query":"soup"}'),
+        (6, "s1", ts("2024-01-01 11:07:00"), '{"event":"view_recipe","recipe_id":"1"}'),
+        (7, "s2", ts("2024-01-01 09:00:00"), '{"event":"view_recipe","recipe_id":"1"}'),
+        (12, "s2", ts("2024-01-01 09:00:30"), '{"event":"view_recipe"}'),
+        (13, "s2", ts("2024-01-01 09:00:40"), "not json"),
+        (8, "s2", ts("2024-01-01 09:01:00"), '{"event":"view_recipe","recipe_id":"2"}'),
+        (9, "s2", ts("2024-01-01 09:02:00"), '{"event":"view_recipe","recipe_id":"1"}'),
+        (10, None, ts("2024-01-01 09:00:00"), '{"event":"view_recipe","recipe_id":"3"}'),
+        (11, None, ts("2024-01-01 09:01:00"), '{"event":"view_recipe","recipe_id":"1"}'),
+        (14, "s3", None, '{"event":"view_recipe","recipe_id":"3"}'),
+    ]
+    recipes = [(1, "Pancakes", ["breakfast"]), (2, "Soup", None)]
+    folder = _write(spark, {"website_activity": rows, "recipe": recipes})
+    got = sorted(tuple(r) for r in activity.session_recipe_sequences(spark, folder).collect())
+    assert got == [("1", "Pancakes", "2", "Soup", 2, 1.0),
+                   ("2", "Soup", "1", "Pancakes", 1, 0.5),
+                   ("2", "Soup", "3", None, 1, 0.5),
+                   ("3", None, "1", "Pancakes", 1, 1.0)]
