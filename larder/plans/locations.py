@@ -351,3 +351,36 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("food_pref_count", F.lit(0)).cast("long").alias("active_prefs"), "pref_1",
         miles_2dp(F.col("_m"), 6).alias("nearest_distance_miles"))
     return write_and_read(out, f"{job_dir(spark, 'customer_profile', data_dir)}/profile")
+
+
+def supplier_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery load per supplier: the customers it is nearest to, weighted by their active preferences.
+
+    Built on the nearest-supplier pairs, for balancing deliveries between
+    suppliers. A customer's demand is its number of active survey rows; a
+    customer tied between several nearest suppliers splits that demand evenly
+    among them (``load``), while ``customers``, ``active_customers`` and
+    ``active_preferences`` count the customer fully at each. Customers with no
+    known distance (no valid location) are left out. One row per supplier of
+    ``supplier_info``; a supplier nearest to no one has zeros.
+    """
+    customers, addresses, suppliers, cities, survey = read_tables(
+        spark, data_dir, "customer_data", "customer_address", "supplier_info", "us_cities", "customer_survey")
+    pairs = (nearest_supplier_pairs(customers, addresses, suppliers, cities)
+             .where(F.col("metres").isNotNull()).select("supplier_id", "customer_id").distinct())
+    pairs = pairs.withColumn("_ties", F.count(F.lit(1)).over(Window.partitionBy("customer_id")))
+    demand = pairs.join(tg.active_counts(survey), "customer_id", "left")
+    k = F.col("food_pref_count")
+    per = demand.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(k > 0, 1)).alias("active_customers"),
+        F.sum(k).alias("active_preferences"),
+        F.sum(F.coalesce(k, F.lit(0)) / F.col("_ties")).alias("load"))
+    out = suppliers.select("supplier_id", "supplier_name").join(per, "supplier_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "supplier_id", "supplier_name",
+        F.coalesce("customers", zero).alias("customers"),
+        F.coalesce("active_customers", zero).alias("active_customers"),
+        F.coalesce("active_preferences", zero).alias("active_preferences"),
+        F.round(F.coalesce("load", F.lit(0.0)), 6).alias("load"))

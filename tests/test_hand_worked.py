@@ -120,3 +120,22 @@ def test_session_recipe_sequences_case(spark):
                    ("2", "Soup", "1", "Pancakes", 1, 0.5),
                    ("2", "Soup", "3", None, 1, 0.5),
                    ("3", None, "1", "Pancakes", 1, 1.0)]
+
+
+def test_supplier_capacity_case(spark):
+    # Made-up places: two suppliers share Alpha, so customers near it tie between them.
+    folder = _write(spark, {
+        "us_cities": [("Alpha", "AA", "POINT(0 0)"), ("Beta", "BB", "POINT(1 0)"),
+                      ("Gamma", "GG", "POINT(10 0)"), ("Nowhere", "NN", "bad")],
+        "supplier_info": [(100, "S1", "Alpha", "AA"), (101, "S2", " alpha", "aa"),
+                          (102, "S3", "Gamma", "GG"), (103, "S4", "Lost", "LL")],
+        "customer_data": [(1, "a", "x", "a@x"), (2, "b", "y", "b@x"), (3, "c", "z", "c@x"),
+                          (4, "d", "w", "d@x"), (5, "e", "v", "e@x")],
+        "customer_address": [(11, 1, "Alpha", "AA"), (12, 2, "Beta", "BB"), (13, 3, "Gamma", "GG"),
+                             (14, 4, "Nowhere", "NN")],
+        "customer_survey": [(1, 1, True), (1, 2, True), (1, 3, False), (2, 1, False),
+                            (3, 1, True), (3, 2, True), (3, 3, True), (4, 1, True)],
+    })
+    got = sorted(tuple(r) for r in locations.supplier_capacity(spark, folder).collect())
+    assert got == [(100, "S1", 2, 1, 2, 1.0), (101, "S2", 2, 1, 2, 1.0),
+                   (102, "S3", 1, 1, 3, 3.0), (103, "S4", 0, 0, 0, 0.0)]
