@@ -108,3 +108,18 @@ def test_upsert_is_idempotent_and_null_safe(spark):
     upsert(again, out, ["day", "k"], "day")
     got = sorted((r.k or "", r.n) for r in spark.read.parquet(out).collect())
     assert got == [("", 5), ("a", 2), ("b", 3)]
+
+
+def test_batch_ingest_splits_every_row_once_and_reruns_cleanly(spark, feed):
+    from larder.sources.sinks import job_dir
+
+    raw = read_table(spark, feed["batch"], "website_activity")
+    classified = classify_events(raw)
+    for _ in range(2):
+        clean = activity.ingest_website_activity(spark, feed["batch"])
+        root = job_dir(spark, "ingest_website_activity", feed["batch"])
+        quarantine = spark.read.parquet(f"{root}/quarantine")
+        assert clean.count() + quarantine.count() == raw.count()
+    assert_same_rows(spark_rows(clean.select(*clean_rows(classified).columns)), spark_rows(clean_rows(classified)))
+    q = quarantined_rows(classified)
+    assert_same_rows(spark_rows(quarantine.select(*q.columns)), spark_rows(q))
