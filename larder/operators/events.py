@@ -145,11 +145,18 @@ def session_event_paths(events: DataFrame) -> DataFrame:
     """Ordered event names per session, copies of an event counted once.
 
     ``collect_set`` of (time, id, name) drops copies on the map side (copies are
-    identical rows), and sorting the set orders by time, then id.
+    identical rows), and sorting the set orders by time, then id. Both run per
+    (session, hour) chunk, so a hot session's sorting is spread over many
+    tasks; the session step only concatenates its already-sorted chunk arrays
+    in hour order. The result row still holds the whole session's list, as the
+    output asks for.
     """
     rows = events.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
     item = F.struct("event_timestamp", "event_id", F.coalesce("event_norm", F.lit("?")).alias("e"))
-    paths = rows.groupBy("session_id").agg(F.array_sort(F.collect_set(item)).alias("_p"))
+    chunks = rows.groupBy("session_id", hour_of(F.col("event_timestamp")).alias("chunk")).agg(
+        F.array_sort(F.collect_set(item)).alias("_c"))
+    paths = chunks.groupBy("session_id").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "_c"))), lambda x: x["_c"])).alias("_p"))
     names = F.transform(F.col("_p"), lambda x: x["e"])
     return paths.select(
         "session_id", names.alias("events"), F.size("_p").alias("n_events"),
