@@ -14,30 +14,32 @@ from pyspark.sql import functions as F
 from larder.sources.sinks import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component.
 
     ``nodes`` has ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Returns ``node``, ``component``.
+    Each step takes the smallest label among a node's neighbours, then the label
+    of that label, so long chains shrink by jumps. The loop ends when no label
+    changes. Returns ``node``, ``component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = materialize(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(max_iter):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component")
         best = offers.groupBy("node").agg(F.min("component").alias("_offer"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.coalesce("_offer", "component") < F.col("component")).alias("_changed"))
-        new = materialize(new)
+        stepped = labels.join(best, "node", "left").select(
+            "node", "component", F.least("component", F.coalesce("_offer", "component")).alias("_step"))
+        jumps = labels.select(F.col("node").alias("_step"), F.col("component").alias("_jump"))
+        new = materialize(stepped.join(jumps, "_step", "left").select(
+            "node", F.least("_step", F.coalesce("_jump", "_step")).alias("component"),
+            (F.least("_step", F.coalesce("_jump", "_step")) < F.col("component")).alias("_changed")))
         labels = new.drop("_changed")
         if new.where("_changed").isEmpty():
-            break
-    return labels
+            return labels
 
 
-def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                    max_iter: int = 100) -> DataFrame:
+def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """PageRank of the item graph weighted by co-occurrence in groups, without building pairs.
 
     ``incidence`` holds distinct (``grp``, ``item``) rows. The edge weight
@@ -57,7 +59,7 @@ def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e
     dangling = dangling / n
     inc = materialize(incidence.select("grp", "item"))
     rank = deg.select("item", "groups", "_w", F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_iter):
+    while True:
         cur = rank.withColumn("_x", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(0.0))
         group_sum = inc.join(cur.select("item", "_x"), "item").groupBy("grp").agg(F.sum("_x").alias("_X"))
         inflow = inc.join(group_sum, "grp").groupBy("item").agg(F.sum("_X").alias("_in"))
@@ -71,5 +73,4 @@ def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e
                                   F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0))).first()
         rank = new.drop("_old")
         if delta is None or delta < tol:
-            break
-    return rank.select("item", "groups", "rank")
+            return rank.select("item", "groups", "rank")
