@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.sources.sinks import materialize
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Runs of the six ASCII white-space characters separate words.
-SPACES = r"[\x20\x09-\x0D]+"
+#: A word is a run of characters other than the six ASCII white-space ones.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_docs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -37,3 +39,14 @@ def ascii_lower(text: Column) -> Column:
 def id_fold(doc_id: Column | str, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``most`` labelled documents, written once.
+
+    The choice depends on the ids alone, so it is the same in every run. Rows
+    without an id or a label are left out.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return materialize(docs.join(chosen, "doc_id").select(text_of("text").alias("text"), "label"))
