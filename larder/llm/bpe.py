@@ -84,7 +84,7 @@ def split_words(texts: pa.StringArray, special: dict[str, int]) -> tuple[pa.Stri
     return words, np.searchsorted(offsets, bounds[1:])
 
 
-def _take_ragged(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray,
+def take_ragged(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray,
                  rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``values`` of the given rows one after another, and where each row ends."""
     ends = np.cumsum(lengths[rows])
@@ -93,8 +93,8 @@ def _take_ragged(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray,
     return values[np.arange(total) + shift], ends
 
 
-def word_encoder(vocabulary: Vocabulary) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
-    """Encoder of texts: returns all ids, and each text's end among them."""
+def subword_table(vocabulary: Vocabulary) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encoder of a table of words: how many ids each has, and all ids one after another."""
     special = set(vocabulary.special.values())
     ranks = {piece: i for i, piece in enumerate(vocabulary.pieces) if piece and i not in special}
     own = Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.special)
@@ -103,15 +103,11 @@ def word_encoder(vocabulary: Vocabulary) -> Callable[[pa.StringArray], tuple[np.
         return own.encode(word, allowed_special="all") if any(s in word for s in vocabulary.special) \
             else own.encode_ordinary(word)
 
-    def encode_texts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        words, last = split_words(texts, vocabulary.special)
-        words = words.dictionary_encode()
-        encoded = list(map(encode_word, words.dictionary.to_pylist()))
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = list(map(encode_word, words))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        values = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
-        ids, ends = _take_ragged(np.cumsum(lengths) - lengths, lengths, values, words.indices.to_numpy())
-        return ids, np.concatenate([[0], ends])[last]
-    return encode_texts
+        return lengths, np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
+    return encode_words
 
 
 def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -125,10 +121,13 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: Vo
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(vocabulary)
+        encoder = subword_table(vocabulary)
         for texts in batches:
-            values, ends = encoder(texts)
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+            words, last = split_words(texts, vocabulary.special)
+            words = words.dictionary_encode()
+            lengths, values = encoder(words.dictionary.to_pylist())
+            values, ends = take_ragged(np.cumsum(lengths) - lengths, lengths, values, words.indices.to_numpy())
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.append(0, ends)[last]), pa.int32()), pa.array(values))
 
     return docs.withColumn(ids, token_ids(text_of(text)))
 
@@ -149,7 +148,7 @@ def decode(docs: DataFrame, ids: str = "ids", text: str = "text", vocabulary: Vo
         for rows in batches:
             wanted = rows.flatten().fill_null(-1).to_numpy().astype(np.int64)
             wanted[(wanted < 0) | (wanted >= len(pieces))] = len(pieces)
-            data, ends = _take_ragged(starts, lengths, table, wanted)
+            data, ends = take_ragged(starts, lengths, table, wanted)
             last = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             offsets = np.concatenate([[0], np.concatenate([[0], ends])[np.concatenate([[0], last])[1:]]])
             out = pa.Array.from_buffers(pa.binary(), len(rows), [
