@@ -42,6 +42,7 @@ def update_groups(spark: SparkSession, source: str, folder: str, doc_id: str = "
     goes on where it was; a batch that is run again writes the same rows.
     """
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     arrived = session.readStream.schema(spark.read.parquet(source).schema).option(
