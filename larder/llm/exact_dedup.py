@@ -45,6 +45,7 @@ def update_groups(spark: SparkSession, source: str, folder: str, doc_id: str = "
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # 4 MB a partition otherwise
     arrived = session.readStream.schema(spark.read.parquet(source).schema).option(
         "maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(source))
     log, groups = f"{folder}/log", f"{folder}/groups"
