@@ -19,7 +19,7 @@ def fields_text(payload: Column, keys: list[str]) -> Column:
     a non-object payload or a missing key gives NULL.
     """
     schema = ", ".join(f"`{k}` string" for k in keys)
-    return F.from_json(payload, schema)
+    return F.from_json(payload, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def parse(payload: Column) -> Column:

@@ -102,10 +102,20 @@ def weighted_search_terms(m: DataFrame) -> tuple[Column, Column]:
     and after the view count alike.
     """
     ok = F.col("session_id").isNotNull() & (F.col("s_views") > 0)
-    ev = F.col("rows") * F.col("s_views")
+    ev = F.col("rows").cast("double") * F.col("s_views")
     return F.when(ok, ev * F.col("s_searches")), F.when(ok, ev)
 
 
+def join_on_spine(days: DataFrame, *metrics: DataFrame) -> DataFrame:
+    """One row per row of ``days``, with the columns of each metric table of the same ``day``.
+
+    A day that a table lacks gets NULLs; so does the NULL day, which equals no other.
+    """
+    for table in metrics:
+        days = days.join(table, "day", "left")
+    return days
+
+
 def daily_search_average(m: DataFrame) -> DataFrame:
     num, den = weighted_search_terms(m)
     kept = m.where(F.col("session_id").isNotNull() & (F.col("s_views") > 0))

@@ -42,18 +42,19 @@ def daily_activity_metrics(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_report(events: DataFrame) -> DataFrame:
+    """All daily metrics of the given events on the spine of their days; the NULL day has no metrics."""
+    top = ev.daily_top_recipe(events).select("day", "recipe_id")
+    return ev.join_on_spine(events.select("day").distinct(), daily_activity_metrics(events), top)
+
+
 def daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: distinct sessions, mean session length, weighted search mean, top recipe.
 
-    One row per distinct day, a NULL day included. Both inputs of the final
-    join hold one row per day, so it is a broadcast at any scale.
+    One row per distinct day, a NULL day included, whose metrics are NULL. All inputs of the
+    final joins hold one row per day, so they are broadcast at any scale.
     """
-    events = _events(spark, data_dir)
-    metrics = daily_activity_metrics(events)
-    top = ev.daily_top_recipe(events).select(F.col("day").alias("_d"), "recipe_id")
-    out = metrics.join(top, metrics.day.eqNullSafe(top._d), "left").drop("_d")
-    return out.select("day", "session_count", "avg_session_duration", "avg_search_count",
-                      "recipe_id").orderBy(F.col("day").asc_nulls_first())
+    return daily_report(_events(spark, data_dir)).orderBy(F.col("day").asc_nulls_first())
 
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_on_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics lined up on the spine of event days; missing metrics stay NULL."""
-    m = daily_activity_metrics(ev.parse_events(read_table(spark, data_dir, "website_activity")))
-    return m.select("day", "session_count", "avg_session_duration", "avg_search_count")
+    events = ev.parse_events(read_table(spark, data_dir, "website_activity"))
+    return ev.join_on_spine(events.select("day").distinct(), daily_activity_metrics(events))
 
 
 def summarize_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ with ev as (
 , top as (select day, recipe_id from (select *, row_number() over (partition by day
           order by views desc, recipe_id asc nulls last) as rn from counts) where rn = 1)
 select days.day, sc.session_count, dur.d as avg_session_duration, sa.a as avg_search_count, top.recipe_id
-from days left join sc on sc.day is not distinct from days.day
-left join dur on dur.day is not distinct from days.day
-left join sa on sa.day is not distinct from days.day
-left join top on top.day is not distinct from days.day
+from days left join sc on sc.day = days.day
+left join dur on dur.day = days.day
+left join sa on sa.day = days.day
+left join top on top.day = days.day
 order by days.day nulls first

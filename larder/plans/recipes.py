@@ -62,21 +62,25 @@ def customer_preference_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return prof.select("customer_id", "tags", F.size("tags").alias("n_tags"))
 
 
-def _customer_recipe_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _tags_and_recipes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Active tags of customers, and tags of recipes."""
     customers, survey, tags, recipe = read_tables(
         spark, data_dir, "customer_data", "customer_survey", "recipe_tags", "recipe")
-    active = tg.customer_active_tags(customers, survey, tags)
-    sets = tg.recipe_tag_sets(recipe)
-    scores = active.join(sets, "tag").groupBy("customer_id", "recipe_id").agg(
-        F.count(F.lit(1)).cast("int").alias("score"))
-    return active, scores
+    return tg.customer_active_tags(customers, survey, tags), tg.recipe_tag_sets(recipe)
 
 
 def customer_recipe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer with active tags: distinct tags and recipes carrying at least one of them."""
-    active, scores = _customer_recipe_scores(spark, data_dir)
+    """Per customer with active tags: distinct tags and recipes carrying at least one of them.
+
+    Each tag's recipes form one bitmap per range of ids, and a customer's
+    bitmaps are merged and counted, so no customer meets single recipes.
+    """
+    active, recipes = _tags_and_recipes(spark, data_dir)
+    bitmaps = recipes.groupBy("tag", F.bitmap_bucket_number("recipe_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("recipe_id")).alias("bits"))
+    merged = active.join(bitmaps, "tag").groupBy("customer_id", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
     n_tags = active.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_tags"))
-    n_rec = scores.groupBy("customer_id").agg(F.count(F.lit(1)).alias("matching_recipes"))
+    n_rec = merged.groupBy("customer_id").agg(F.sum(F.bitmap_count("bits")).alias("matching_recipes"))
     out = n_tags.join(n_rec, "customer_id", "left")
     return out.select("customer_id", "active_tags",
                       F.coalesce("matching_recipes", F.lit(0)).cast("long").alias("matching_recipes"))
@@ -84,7 +88,9 @@ def customer_recipe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_top_recipes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per customer, the ``n`` recipes matching most active tags, ties by recipe id."""
-    _, scores = _customer_recipe_scores(spark, data_dir)
+    active, recipes = _tags_and_recipes(spark, data_dir)
+    scores = active.join(recipes, "tag").groupBy("customer_id", "recipe_id").agg(
+        F.count(F.lit(1)).cast("int").alias("score"))
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("recipe_id").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("customer_id", "rank", "recipe_id", "score")

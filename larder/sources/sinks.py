@@ -68,9 +68,14 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write ``df`` and return the written table, re-read from storage."""
     write_table(df, path, partition_by)
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else (
-        spark.read.parquet(path).select(*df.columns)
-    )
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Has the file system delete a folder made here when it closes; a remote session leaves it to the cluster."""
+    if hasattr(spark, "_jvm"):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -79,9 +84,10 @@ def materialize(df: DataFrame) -> DataFrame:
     Used by iterative jobs to cut lineage between steps: unlike an eager
     ``checkpoint()``, which runs the plan twice (once to count, once to write),
     this computes each step exactly once, and the result survives the loss of
-    any executor.
+    any executor. The folder goes when the session's process ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/larder/_steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

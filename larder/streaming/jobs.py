@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from larder.functions.timecols import day_of, hour_of, seconds_crossed
 from larder.operators import events as ev
 from larder.operators.ingest import CLEAN_COLUMNS, RAW_COLUMNS, classify_events, clean_rows, quarantined_rows
-from larder.plans.activity import daily_activity_metrics
+from larder.plans.activity import daily_report
 from larder.sources.schemas import SCHEMAS
 from larder.sources.sinks import job_dir
 from larder.streaming.tables import event_source, replace_partitions, run_available, semi_null_safe, upsert
@@ -172,9 +172,7 @@ def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str)
         active = semi_null_safe(rows, days, ["day"]).select("session_id").distinct()
         needed = semi_null_safe(rows, active, ["session_id"]).select(*RAW_COLUMNS)
         events = ev.parse_events(needed)
-        metrics = daily_activity_metrics(events)
-        top = ev.daily_top_recipe(events).select(F.col("day").alias("_d"), "recipe_id")
-        report = metrics.join(top, metrics.day.eqNullSafe(top._d), "left").select(*REPORT_SCHEMA.names)
+        report = daily_report(events).select(*REPORT_SCHEMA.names)
         replace_partitions(semi_null_safe(report, days, ["day"]), out, "day")
     run_available(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
 

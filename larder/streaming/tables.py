@@ -20,11 +20,13 @@ from larder.sources.sinks import materialize
 
 
 def event_source(spark: SparkSession, folder: str, pattern: str = "website_activity.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """The event log as a stream: files in ``folder`` matching ``pattern``, oldest first."""
+                 files_per_batch: int = 100) -> DataFrame:
+    """The event log as a stream, oldest files first.
+
+    ``pattern`` names files, or folders of part files, in ``folder``.
+    """
     return (spark.readStream.schema(SCHEMAS["website_activity"])
-            .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder.rstrip('/')}/{{{pattern}}}"))
 
 
 def run_available(writer) -> None:

@@ -111,3 +111,11 @@ def test_pagerank_with_isolated_items(spark):
     want = _dense_pagerank({"s1": {"a", "b", "c"}, "s2": {"c", "d"}, "s3": {"e"}})
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_long_chain_is_one_component(spark):
+    from larder.operators.graph import connected_components
+
+    nodes = spark.range(150).withColumnRenamed("id", "node")
+    edges = spark.range(149).selectExpr("id src", "id + 1 dst")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}

@@ -91,7 +91,7 @@ def test_daily_activity_report_null_day_and_session(spark):
             (3, "s1", None, '{"event":"search"}')]
     got = {r.day: tuple(r)[1:] for r in activity.daily_activity_report(spark, _write(spark, {"website_activity": rows})).collect()}
     assert got[dt.date(2024, 1, 1)] == (0, 5.0, None, None)
-    assert got[None] == (1, None, None, None)
+    assert got[None] == (None, None, None, None)
 
 
 def test_session_recipe_sequences_case(spark):
@@ -139,3 +139,18 @@ def test_supplier_capacity_case(spark):
     got = sorted(tuple(r) for r in locations.supplier_capacity(spark, folder).collect())
     assert got == [(100, "S1", 2, 1, 2, 1.0), (101, "S2", 2, 1, 2, 1.0),
                    (102, "S3", 1, 1, 3, 3.0), (103, "S4", 0, 0, 0, 0.0)]
+
+
+def test_search_mean_of_huge_sessions_does_not_overflow(spark):
+    from larder.operators import events as ev
+
+    row = (dt.date(2024, 1, 1), "s1", 600_000_000, 400_000_000, 300_000_000)
+    table = spark.createDataFrame([row], "day date, session_id string, rows long, s_views long, s_searches long")
+    assert ev.daily_search_average(table).first().avg_search_count == 300_000_000
+
+
+def test_single_quoted_payload_is_not_json(spark):
+    from larder.functions import payload
+
+    rows = spark.createDataFrame([("{'event':'search'}",), ('{"event":"search"}',)], "p string")
+    assert [r.e for r in rows.select(payload.fields_text(rows.p, ["event"]).event.alias("e")).collect()] == [None, "search"]

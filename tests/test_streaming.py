@@ -96,6 +96,13 @@ def test_ingest(spark, feed):
     assert_same_rows(spark_rows(spark.read.parquet(f"{out}/quarantine").select(*q.columns)), spark_rows(q))
 
 
+def test_registered_jobs_read_a_folder_of_part_files(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, sf0001, "website_activity").repartition(3).write.parquet(f"{root}/website_activity.parquet")
+    assert_same_rows(spark_rows(sj.stream_daily_sessions(spark, root)), spark_rows(activity.daily_sessions(spark, root)))
+    assert sj.stream_dedupe_events(spark, root).count() == read_table(spark, root, "website_activity").distinct().count()
+
+
 def test_upsert_is_idempotent_and_null_safe(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     from larder.streaming.tables import upsert
