@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
 
 
 def _sides(points: np.ndarray, vantage: int, radius: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    away = np.bitwise_count(points ^ np.int64(vantage))
+    away = np.bitwise_count(points ^ np.uint64(vantage))
     return away <= radius, away > radius - distance
 
 
@@ -77,7 +77,7 @@ def build_tree(sample: np.ndarray, levels: int, distance: int) -> list[tuple[int
     """Vantage points and radii of a full binary tree; the children of node i are 2i + 1 and 2i + 2."""
     nodes, parts = [], [sample]
     for i in range(2 ** levels - 1):
-        part = parts[i] if len(parts[i]) else np.zeros(1, np.int64)
+        part = parts[i] if len(parts[i]) else np.zeros(1, np.uint64)
         nodes.append(_vantage(part))
         near, far = _sides(part, *nodes[i], distance)
         parts += [part[near], part[far]]
@@ -113,16 +113,17 @@ def linked_pairs(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """
     levels = int(np.clip(np.ceil(np.log2(max(1, distinct.count()) / LEAF)), 0, TREE_LEVELS))
     sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE if levels else 0).toPandas()
-    tree = build_tree(sample["fingerprint"].to_numpy(np.int64), levels, distance)
+    tree = build_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), levels, distance)
 
     @F.arrow_udf("array<int>")
     def shards(points: pa.Array) -> pa.Array:
-        values = points.to_numpy()
+        values = points.to_numpy().view(np.uint64)
         rows, at = np.arange(len(values)), np.zeros(len(values), np.int64)
         for _ in range(levels):
-            nodes = np.array(tree, np.int64)[at]
+            nodes = np.array(tree, np.uint64)[at]
             away = np.bitwise_count(values[rows] ^ nodes[:, 0]).astype(np.int64)
-            near, far = away <= nodes[:, 1], away > nodes[:, 1] - distance
+            radius = nodes[:, 1].astype(np.int64)
+            near, far = away <= radius, away > radius - distance
             rows = np.concatenate([rows[near], rows[far]])
             at = np.concatenate([2 * at[near] + 1, 2 * at[far] + 2])
         order = np.argsort(rows, kind="stable")
@@ -130,10 +131,10 @@ def linked_pairs(distinct: DataFrame, distance: int = 2) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(at[order], pa.int32()))
 
     def link(shard: pa.Table) -> pa.Table:
-        found = list(_links(shard["fingerprint"].to_numpy(), distance))
-        ends = [np.full(len(others), first) for first, others in found]
-        return pa.table({"src": np.concatenate([np.zeros(0, np.int64), *ends]),
-                         "dst": np.concatenate([np.zeros(0, np.int64), *(others for _, others in found)])})
+        found = list(_links(shard["fingerprint"].to_numpy().view(np.uint64), distance))
+        ends = [np.full(len(others), first, np.uint64) for first, others in found]
+        return pa.table({"src": np.concatenate([np.zeros(0, np.uint64), *ends]).view(np.int64),
+                         "dst": np.concatenate([np.zeros(0, np.uint64), *(others for _, others in found)]).view(np.int64)})
 
     return (distinct.select("fingerprint", F.explode(shards("fingerprint")).alias("shard"))
             .groupBy("shard").applyInArrow(link, "src long, dst long"))
