@@ -89,8 +89,9 @@ def take_ragged(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray,
     """``values`` of the given rows one after another, and where each row ends."""
     ends = np.cumsum(lengths[rows])
     total = int(ends[-1]) if len(ends) else 0
-    shift = np.repeat(starts[rows] - (ends - lengths[rows]), lengths[rows])
-    return values[np.arange(total) + shift], ends
+    places = np.repeat((starts[rows] - (ends - lengths[rows])).astype(np.int32), lengths[rows])
+    places += np.arange(total, dtype=np.int32)
+    return values[places], ends
 
 
 def subword_table(vocabulary: Vocabulary) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
