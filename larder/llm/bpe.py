@@ -143,17 +143,14 @@ def decode(docs: DataFrame, ids: str = "ids", text: str = "text", vocabulary: Vo
 
     @F.arrow_udf("string")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = np.array([len(p) for p in pieces] + [0])
-        starts = np.cumsum(lengths) - lengths
-        table = np.frombuffer(b"".join(pieces), np.uint8)
+        table = pa.array([*pieces, b""], pa.binary())
         for rows in batches:
-            wanted = rows.flatten().fill_null(-1).to_numpy().astype(np.int64)
-            wanted[(wanted < 0) | (wanted >= len(pieces))] = len(pieces)
-            data, ends = take_ragged(starts, lengths, table, wanted)
+            wanted = rows.flatten().fill_null(-1).to_numpy()
+            found = table.take(pa.array(np.where((wanted < 0) | (wanted >= len(pieces)), len(pieces), wanted)))
             last = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            offsets = np.concatenate([[0], np.concatenate([[0], ends])[np.concatenate([[0], last])[1:]]])
-            out = pa.Array.from_buffers(pa.binary(), len(rows), [
-                None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+            _, ends, data = found.buffers()
+            offsets = np.frombuffer(ends, np.int32)[np.append(0, last)] if len(found) else np.zeros(len(rows) + 1, np.int32)
+            out = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), data])
             try:
                 yield out.cast(pa.string())
             except pa.ArrowInvalid:
