@@ -51,10 +51,10 @@ def normalise_event(name: Column) -> Column:
     return F.lower(F.trim(name))
 
 
-def is_view(event: Column) -> Column:
-    """``event ILIKE 'view_recipe'``: any one character may stand for ``_``."""
-    return F.coalesce(event.ilike("view_recipe"), F.lit(False))
+def is_view(event: Column, name: str = "view_recipe") -> Column:
+    """``event ILIKE name``: any one character may stand for ``_``."""
+    return F.coalesce(event.ilike(name), F.lit(False))
 
 
-def is_search(event: Column) -> Column:
-    return F.coalesce(F.lower(event) == "search", F.lit(False))
+def is_search(event: Column, name: str = "search") -> Column:
+    return F.coalesce(F.lower(event) == name.lower(), F.lit(False))

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from larder.functions import payload
 from larder.functions.text import collapse_spaces
-from larder.functions.timecols import day_of, hour_of, seconds_crossed
+from larder.functions.timecols import day_of, epoch_seconds, hour_of, seconds_crossed
 
 VIEW_GAP = "INTERVAL '30' MINUTE"
 
 
-def parse_events(activity: DataFrame, with_query: bool = False) -> DataFrame:
+def parse_events(activity: DataFrame, with_query: bool = False, search: str = "search",
+                 view: str = "view_recipe") -> DataFrame:
     """Add ``day``, ``event``, ``recipe_id`` (and ``query``) read from the payload.
 
-    ``is_view`` is ``event ILIKE 'view_recipe'``; ``is_search`` is ``event`` equal
+    ``is_view`` is ``event ILIKE view``; ``is_search`` is ``event`` equal
     to ``search`` ignoring case. ``event_norm`` is the name lower-cased and
     trimmed. Only the extracted text fields leave this step, so the raw
     payload never crosses a shuffle.
@@ -34,8 +35,8 @@ def parse_events(activity: DataFrame, with_query: bool = False) -> DataFrame:
     cols = ["event_id", "session_id", "event_timestamp", day_of(F.col("event_timestamp")).alias("day")]
     out = activity.select(*cols, fields.alias("_f")).select(*cols[:3], "day", *[F.col(f"_f.{k}").alias(k) for k in keys])
     return out.withColumns({
-        "is_view": payload.is_view(F.col("event")),
-        "is_search": payload.is_search(F.col("event")),
+        "is_view": payload.is_view(F.col("event"), view),
+        "is_search": payload.is_search(F.col("event"), search),
         "event_norm": payload.normalise_event(F.col("event")),
     })
 
@@ -220,6 +221,38 @@ def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "query", "searches")
 
 
+def search_view_conversion(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """Searches per day and query text, and how many a view of the same session follows within ``minutes``.
+
+    Time is cut into slots of that length. A view that follows in time lies in
+    the search's own slot or in the next one, so the last view of the one and
+    the first view of the other decide: no search meets all views of its
+    session, and a busy session spreads over its slots.
+    """
+    timed = events.where("session_id is not null and event_timestamp is not null").withColumn(
+        "slot", F.floor(epoch_seconds(F.col("event_timestamp")) / (60 * minutes)))
+    searches = search_queries(timed).select("event_id", "session_id", "slot", "event_timestamp", "day", "query").distinct()
+    views = timed.where("is_view").groupBy("session_id", "slot").agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+    nearby = views.select("session_id", F.inline(F.array(
+        F.struct("slot", F.col("last").alias("view")), F.struct((F.col("slot") - 1).alias("slot"), F.col("first").alias("view")))))
+    nearby = nearby.groupBy("session_id", "slot").agg(F.collect_list("view").alias("views"))
+    asked = F.col("event_timestamp")
+    until = asked + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    followed = F.exists("views", lambda view: (view > asked) & (view <= until))
+    return (searches.join(nearby, ["session_id", "slot"], "left").groupBy("day", "query")
+            .agg(F.count(F.lit(1)).alias("searches"), F.count(F.when(followed, 1)).alias("followed"))
+            .withColumn("followed_share", F.col("followed") / F.col("searches")))
+
+
+def recipe_revisits(events: DataFrame) -> DataFrame:
+    """Sessions that view each recipe, and those that view it again on a later day than at first."""
+    views = events.where("is_view and session_id is not null and day is not null and recipe_id is not null")
+    days = views.groupBy("recipe_id", "session_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    return days.groupBy("recipe_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("last") > F.col("first"), 1)).alias("revisiting_sessions"))
+
+
 def inactivity_visits(events: DataFrame, gap: str = VIEW_GAP) -> DataFrame:
     """Split sessions into visits at idle gaps longer than ``gap``.
 

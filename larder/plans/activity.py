@@ -48,13 +48,17 @@ def daily_report(events: DataFrame) -> DataFrame:
     return ev.join_on_spine(events.select("day").distinct(), daily_activity_metrics(events), top)
 
 
-def daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity_report(spark: SparkSession, data_dir: str, search: str = "search",
+                          view: str = "view_recipe") -> DataFrame:
     """Per event day: distinct sessions, mean session length, weighted search mean, top recipe.
 
+    ``search`` and ``view`` name the events that count as searches and recipe views.
+
     One row per distinct day, a NULL day included, whose metrics are NULL. All inputs of the
     final joins hold one row per day, so they are broadcast at any scale.
     """
-    return daily_report(_events(spark, data_dir)).orderBy(F.col("day").asc_nulls_first())
+    events = ev.parse_events(read_table(spark, data_dir, "website_activity"), search=search, view=view)
+    return daily_report(events).orderBy(F.col("day").asc_nulls_first())
 
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +119,16 @@ def top_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.top_search_queries(_events(spark, data_dir, with_query=True))
 
 
+def search_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and search text, the searches that led to a recipe view within 30 minutes, and their share."""
+    return ev.search_view_conversion(_events(spark, data_dir, with_query=True))
+
+
+def recipe_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipe, the sessions that view it and those that come back to it on a later day."""
+    return ev.recipe_revisits(_events(spark, data_dir))
+
+
 def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.inactivity_visits(read_table(spark, data_dir, "website_activity"))
 

@@ -124,7 +124,9 @@ def recommend_recipes(customers: DataFrame, addresses: DataFrame, cities: DataFr
     m = m.join(customers.select("customer_id"), "customer_id", "left_semi")
     rows = tg.survey_with_tags(survey.select("customer_id", "tag_id"), tags).join(m, "customer_id")
     w = Window.partitionBy("customer_id").orderBy(F.col("tag_property").asc_nulls_last())
-    ranked = rows.withColumn("_rank", 1 + F.col("_m") * (F.rank().over(w) - 1)).where(F.col("_rank") <= n_prefs)
+    # The limit on the plain rank, which is never above the scaled one, lets Spark cut groups before the shuffle.
+    ranked = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= n_prefs)
+    ranked = ranked.withColumn("_rank", 1 + F.col("_m") * (F.col("_rank") - 1)).where(F.col("_rank") <= n_prefs)
     prefs = tg.pivot_ranked(ranked, ["customer_id"], "_rank", {"pref_{i}": F.trim("tag_property")},
                             n_prefs, complete=False)
     first = tg.first_recipe_per_tag(recipes).withColumnRenamed("tag", "pref_1")
@@ -141,34 +143,37 @@ def recipe_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("email").asc_nulls_last())
 
 
-def _with_hub_distances(df: DataFrame, gaz: DataFrame) -> DataFrame:
+def _with_hub_distances(df: DataFrame, gaz: DataFrame, hubs=TITLE_HUBS) -> DataFrame:
     """Attach whole-mile distances to each hub row combination (none if a hub is missing).
 
     The hub table holds one row per combination of gazetteer rows keyed by the
-    two hubs (one row in a clean gazetteer), so attaching it multiplies rows
+    hubs (one row in a clean gazetteer), so attaching it multiplies rows
     only by that count.
     """
-    hubs = pl.anchor_pairs(gaz, TITLE_HUBS)
-    out = df.crossJoin(hubs)
-    for prefix, _, _ in TITLE_HUBS:
+    out = df.crossJoin(pl.anchor_pairs(gaz, hubs))
+    for prefix, _, _ in hubs:
         out = out.withColumn(f"{prefix}_distance_miles", whole_miles(
             haversine_m(F.col("lon"), F.col("lat"), F.col(f"{prefix}_lon"), F.col(f"{prefix}_lat"))))
     return out
 
 
-def impacted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in the target cities with an active preference, with hub distances."""
+def impacted_customers(spark: SparkSession, data_dir: str, hubs=TITLE_HUBS, regions=pl.TARGET_REGIONS) -> DataFrame:
+    """Customers in the target cities with an active preference, with hub distances.
+
+    ``hubs`` lists (column prefix, title-cased city, state), ``regions``
+    (title-cased cities, state or None for any).
+    """
     customers, addresses, survey, cities = read_tables(
         spark, data_dir, "customer_data", "customer_address", "customer_survey", "us_cities")
     gaz = pl.title_keyed_gazetteer(cities)
-    targets = pl.filter_regions(addresses)
+    targets = pl.filter_regions(addresses, regions)
     named = customers.select("customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"))
     counts = tg.active_counts(survey)
     rows = (targets.join(named, "customer_id").join(counts, "customer_id")
             .join(gaz.select("city", "state", "lon", "lat"), ["city", "state"]))
-    out = _with_hub_distances(rows, gaz)
+    out = _with_hub_distances(rows, gaz, hubs)
     return out.select("customer_name", F.col("city").alias("customer_city"), F.col("state").alias("customer_state"),
-                      "food_pref_count", "chicago_distance_miles", "gary_distance_miles")
+                      "food_pref_count", *(f"{prefix}_distance_miles" for prefix, _, _ in hubs))
 
 
 def anchor_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ NAMES = [
     "daily_funnel", "multi_day_sessions", "duplicate_events", "dedupe_website_activity",
     "top_recipes_overall", "recipe_engagement", "recipe_views_by_tag", "top_search_queries",
     "inactivity_visits", "payload_key_profile", "daily_activity_report", "session_recipe_sequences",
+    "search_view_conversion", "recipe_revisits",
 ]
 
 

@@ -65,6 +65,29 @@ def test_impacted_customers_case(spark):
     assert rows == [("Ann Lee", "Brownsville", "TN", 2, 553, 484)]
 
 
+def test_impacted_customers_of_other_hubs_and_regions(spark):
+    found = locations.impacted_customers(spark, _write(spark, _hub_tables()), hubs=[("gary", "Gary", "IN")],
+                                         regions=[(("Arlington",), None)])
+    assert [r.asDict() for r in found.collect()] == [{
+        "customer_name": "Bo Li", "customer_city": "Arlington", "customer_state": "VA", "food_pref_count": 1,
+        "gary_distance_miles": 207}]
+
+
+def test_search_conversion_and_revisits(spark):
+    ts = dt.datetime.fromisoformat
+    rows = [(1, "s1", ts("2024-01-01 23:40:00"), '{"event":"search","query":" Soup "}'),
+            (1, "s1", ts("2024-01-01 23:40:00"), '{"event":"search","query":" Soup "}'),  # a copy
+            (2, "s1", ts("2024-01-02 00:10:00"), '{"event":"view_recipe","recipe_id":"7"}'),  # 30 minutes later
+            (3, "s1", ts("2024-01-02 00:10:00"), '{"event":"search","query":"soup"}'),  # a view at the same time
+            (4, "s2", ts("2024-01-01 23:39:59"), '{"event":"search","query":"soup"}'),
+            (5, "s2", ts("2024-01-02 00:10:00"), '{"event":"view_recipe","recipe_id":"7"}'),
+            (6, "s1", ts("2024-01-03 00:00:00"), '{"event":"view_recipe","recipe_id":"7"}')]
+    folder = _write(spark, {"website_activity": rows})
+    assert sorted(tuple(r) for r in activity.search_view_conversion(spark, folder).collect()) == [
+        (dt.date(2024, 1, 1), "soup", 2, 1, 0.5), (dt.date(2024, 1, 2), "soup", 1, 0, 0.0)]
+    assert [tuple(r) for r in activity.recipe_revisits(spark, folder).collect()] == [("7", 2, 1)]
+
+
 def test_impacted_customers_without_a_hub_is_empty(spark):
     assert locations.impacted_customers(spark, _write(spark, _hub_tables(with_gary=False))).count() == 0
 
