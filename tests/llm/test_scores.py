@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,21 @@ def test_word_frequency_scores(spark, docs, no_docs, texts):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(known[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
     assert lm_scoring.score_documents(no_docs, F.lit(True)).count() == 0
+
+
+def test_kinds_of_text_part_languages():
+    # Made-up texts in two invented languages, and one without a word.
+    texts = ["ka ti ka mo", "", "le du le", "ti ka ka", "du le du le"] * 3
+    words, ends = lm_scoring.batch_words(pa.array(texts))
+    kinds = lm_scoring.TextKinds(words, ends)(words.dictionary_encode(), ends)
+    first, second = set(kinds[[0, 3]]), set(kinds[[2, 4]])
+    assert not first & second and len(kinds) == len(texts)
+
+
+def test_words_are_counted_with_the_kind_that_uses_them_most(spark):
+    texts = ["ka ti ka shared"] * 3 + ["le du le shared"] + [None]
+    words, ends = lm_scoring.batch_words(pa.array([t or "" for t in texts]))
+    kinds = lm_scoring.TextKinds(words, ends)
+    found = {r["word"]: r for r in lm_scoring.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"), kinds).collect()}
+    assert {w: r["count"] for w, r in found.items()} == {"ka": 6, "ti": 3, "shared": 4, "le": 2, "du": 1}
+    assert found["shared"]["kind"] == found["ka"]["kind"] != found["le"]["kind"]
