@@ -1,17 +1,21 @@
 """Licence notices found by comparing normalised text with licence templates.
 
-A text's lines, alone or several in a row, are compared with each template by
-the Dice coefficient of their word pairs. For a coefficient of t, the sizes may
-differ by a factor of (2 - t) / t at most, and both ends of the best span
-share a pair with the template; all other spans are passed over.
+Any span of a text's words is compared with each template by the Dice
+coefficient of their word pairs. For a coefficient of t, the sizes may differ by
+a factor of (2 - t) / t at most, both ends of the best span share a pair with
+the template, and the span shares t / (2 - t) of the template's pairs or more;
+all other spans are passed over. A template of one word has no pairs and must
+fill a line.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_right
+from collections import Counter
 from typing import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,40 +55,65 @@ class Matcher:
 
     def __init__(self, templates: dict[str, list[str]], similarity: float):
         self.similarity = similarity
-        self.templates = [(name, pairs, pairs.total() * (2 - similarity) / similarity)
-                          for name, texts in templates.items() for pairs in map(word_pairs, texts)]
-        self.holders = defaultdict(set)
-        for i, (_, pairs, _) in enumerate(self.templates):
-            for pair in pairs:
-                self.holders[pair].add(i)
-        self.second = {pair[1] for pair in self.holders}
+        known = [(name, tuple(WORD.findall(text.lower()))) for name, texts in templates.items() for text in texts]
+        self.lines = {words: name for name, words in known if len(words) == 1}
+        self.longest_line = max(map(len, self.lines), default=0)
+        self.names = [name for name, words in known if len(words) > 1]
+        pairs = [Counter(zip(words, words[1:])) for _, words in known if len(words) > 1]
+        self.ids = {pair: i for i, pair in enumerate(dict.fromkeys(p for counts in pairs for p in counts))}
+        #: How often each template, by column, has each pair.
+        self.counts = np.zeros((len(self.ids), len(pairs)), np.int32)
+        for k, counts in enumerate(pairs):
+            self.counts[[self.ids[p] for p in counts], k] = list(counts.values())
+        self.sizes = self.counts.sum(0)
+        self.least = np.ceil(self.sizes * similarity / (2 - similarity) - 1e-9).astype(int)
+        self.most = np.floor(self.sizes * (2 - similarity) / similarity + 1e-9).astype(int)
 
     def find(self, text: str) -> list[dict]:
         """Each licence found, with its best similarity and the line where that span starts (from 0)."""
-        words = [WORD.findall(line) for line in text.lower().split("\n")]
-        touched = defaultdict(list)
-        for i, line in enumerate(words):
-            if not self.second.isdisjoint(line):
-                for template in set().union(*(self.holders.get(p, ()) for p in zip(line, line[1:] or [""]))):
-                    touched[template].append(i)
+        words: list[str] = []
+        starts = []
         best: dict[str, tuple[float, int]] = {}
-        for template, lines in touched.items():
-            name, pairs, most = self.templates[template]
-            for k, first in enumerate(lines):
-                span: list[str] = []
-                done = first
-                for last in lines[k:]:
-                    for line in words[done:last + 1]:
-                        span += line
-                    done = last + 1
-                    if len(span) - 1 > most:
-                        break
-                    if max(1, len(span) - 1) >= pairs.total() ** 2 / most:
-                        found = dice(Counter(zip(span, span[1:] or [""])), pairs)
-                        if found >= self.similarity:
-                            best[name] = max(best.get(name, (0.0, 0)), (found, -first))
+        for i, line in enumerate(text.lower().split("\n")):
+            starts.append(len(words))
+            found = WORD.findall(line)
+            words += found
+            if 0 < len(found) <= self.longest_line and tuple(found) in self.lines:
+                best.setdefault(self.lines[tuple(found)], (1.0, -i))
+        hits = [(at, pair) for at, pair in enumerate(map(self.ids.get, zip(words, words[1:]))) if pair is not None]
+        if hits:
+            at, pairs = np.array(hits).T
+            distinct, often = np.unique(pairs, return_counts=True)
+            shared = np.minimum(self.counts[distinct], often[:, None]).sum(0)
+            for k in np.flatnonzero(shared >= self.least):
+                own = self.counts[pairs, k] > 0
+                similarity, first = self._best_span(at[own], pairs[own], k)
+                if similarity >= self.similarity:
+                    name, line = self.names[k], bisect_right(starts, first) - 1
+                    best[name] = max(best.get(name, (0.0, 0)), (similarity, -line))
         return [{"license": name, "similarity": s, "line": -line} for name, (s, line) in sorted(best.items())]
 
+    def _best_span(self, at: np.ndarray, pairs: np.ndarray, k: int) -> tuple[float, int]:
+        """The highest similarity of a span to template ``k``, and the first word of the earliest such span.
+
+        ``pairs`` are the text's pairs that the template has, and ``at`` their places.
+        """
+        order = np.argsort(pairs, kind="stable")
+        grouped, place = pairs[order], np.arange(len(pairs))
+        back = place - self.counts[grouped, k]
+        # A pair adds to what is shared unless the span already has as many of its kind as the template.
+        full = np.full(len(pairs), -1)
+        full[order] = np.where((back >= 0) & (grouped[back] == grouped), order[back], -1)
+        ends = np.searchsorted(at, at + self.most[k])
+        best = (0.0, 0)
+        for i in np.flatnonzero(ends - place >= self.least[k]):
+            shared = np.cumsum(full[i:ends[i]] < i)
+            similarity = 2 * shared / (at[i:ends[i]] - at[i] + 1 + self.sizes[k])
+            highest = float(similarity.max())
+            if highest > best[0]:
+                best = highest, int(at[i])
+        return best
+
 
 def scan_licenses(docs: DataFrame, text: str = "text", column: str = "licenses",
                   templates: dict[str, list[str]] | None = None, similarity: float = SIMILARITY) -> DataFrame:

@@ -34,6 +34,7 @@ def test_leaves_take_whole_epochs_and_a_seeded_prefix(spark, no_docs):
 @pytest.mark.parametrize("text, found", [
     ("Intro here.\nReleased under the MIT license\nmore", {("MIT", 1)}),
     ("licensed UNDER the\nApache License, version 2.0", {("Apache-2.0", 0)}),
+    ("Top\nCopyright (c) 2024 Jane Doe. Released under the MIT License. All of it is free to use.", {("MIT", 1)}),
     ("MIT is a place. The license of a car.", set()), ("", set()), (None, set())])
 def test_licence_notices(spark, text, found):
     rows = spark.createDataFrame([(1, text, "?")], "doc_id long, text string, licenses string")
@@ -43,12 +44,13 @@ def test_licence_notices(spark, text, found):
 def test_pruned_search_equals_all_spans(spark, docs):
     matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
     text = "foo\nThis work is licensed under\nthe GNU General Public License, version 3.\nbar baz\nLicensed under CC BY-NC 4.0. ok"
-    lines, best = text.split("\n"), {}
-    for i in range(len(lines)):
-        for j in range(i + 1, len(lines) + 1):
-            pairs = licenses.word_pairs(" ".join(lines[i:j]))
-            for name, templates in licenses.TEMPLATES.items():
-                score = max(licenses.dice(pairs, licenses.word_pairs(t)) for t in templates)
+    words, best = text.split(), {}
+    templates = [(name, licenses.word_pairs(t)) for name, texts in licenses.TEMPLATES.items() for t in texts]
+    for i in range(len(words)):
+        for j in range(i + 1, len(words) + 1):
+            pairs = licenses.word_pairs(" ".join(words[i:j]))
+            for name, template in templates:
+                score = licenses.dice(pairs, template)
                 if score >= 0.8:
                     best[name] = max(best.get(name, 0), score)
     assert {x["license"]: x["similarity"] for x in matcher.find(text)} == best and "GPL-3.0" in best
