@@ -1,11 +1,11 @@
-"""Licence notices found by comparing normalised text with licence templates.
+"""Licences found by comparing normalised text with notices, file headers and full licence texts.
 
 Any span of a text's words is compared with each template by the Dice
 coefficient of their word pairs. For a coefficient of t, the sizes may differ by
 a factor of (2 - t) / t at most, both ends of the best span share a pair with
 the template, and the span shares t / (2 - t) of the template's pairs or more;
-all other spans are passed over. A template of one word has no pairs and must
-fill a line.
+all other spans are passed over. Titles, and templates of one word, which have
+no pairs, must fill a line.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from importlib.resources import files
 from typing import Iterator
 
 import numpy as np
@@ -23,20 +24,73 @@ from pyspark.sql import functions as F
 from larder.llm.columns import read_docs, text_of
 
 SIMILARITY = 0.8
-#: Usual notices of common licences, by SPDX identifier.
-TEMPLATES = {
+GNU = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+       "either version {} of the License, or (at your option) any later version.")
+WORK = "This work is licensed under "
+#: Usual notices and file headers of common licences, by SPDX identifier.
+NOTICES = {
+    "0BSD": ["Licensed under the BSD Zero Clause License."],
+    "AGPL-3.0": [WORK + "the GNU Affero General Public License, version 3.",
+                 "This program is free software: " + GNU.format("Affero General Public License", "3")],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", WORK + "a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", WORK + "a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", WORK + "a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", WORK + "a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        WORK + "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        WORK + "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License 2.0."],
+    "GPL-2.0": [WORK + "the GNU General Public License, version 2.",
+                "This program is free software; " + GNU.format("General Public License", "2")],
+    "GPL-3.0": [WORK + "the GNU General Public License, version 3.",
+                "This program is free software: " + GNU.format("General Public License", "3")],
+    "ISC": ["Released under the ISC License.", "Licensed under the ISC License."],
+    "LGPL-2.1": [WORK + "the GNU Lesser General Public License, version 2.1.",
+                 "This library is free software; " + GNU.format("Lesser General Public License", "2.1")],
+    "LGPL-3.0": [WORK + "the GNU Lesser General Public License, version 3.",
+                 "This program is free software: " + GNU.format("Lesser General Public License", "3")],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+#: Full texts, without the copyright lines that differ from work to work, by SPDX identifier.
+TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("larder.llm").joinpath("license_texts").iterdir()
+         if f.name.endswith(".txt")}
+TEMPLATES = {name: NOTICES.get(name, []) + [text for n, text in TEXTS.items() if n == name] for name in sorted({*NOTICES, *TEXTS})}
+#: Headings of licences. They name a licence where they fill a line, as does an SPDX tag.
+TITLES = {
+    "AGPL-3.0": ["GNU Affero General Public License", "GNU Affero General Public License v3.0"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License - Version 1.0"],
+    "CC-BY-4.0": ["Attribution 4.0 International", "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International", "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Attribution-NonCommercial 4.0 International",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "Eclipse Public License 2.0"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License, version 3"],
+    "ISC": ["ISC License", "The ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License Version 2.0"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
 }
+for _name in TEMPLATES:
+    _suffixes = ["", "-only", "-or-later"] if "GPL" in _name else [""]
+    TITLES[_name] = TITLES.get(_name, []) + [f"SPDX-License-Identifier: {_name}{s}" for s in _suffixes]
 WORD = re.compile(r"[a-z0-9]+")
 
 
@@ -53,10 +107,11 @@ def dice(left: Counter, right: Counter) -> float:
 class Matcher:
     """Finds the templates' licences in a text."""
 
-    def __init__(self, templates: dict[str, list[str]], similarity: float):
+    def __init__(self, templates: dict[str, list[str]], similarity: float, titles: dict[str, list[str]] | None = None):
         self.similarity = similarity
         known = [(name, tuple(WORD.findall(text.lower()))) for name, texts in templates.items() for text in texts]
         self.lines = {words: name for name, words in known if len(words) == 1}
+        self.lines |= {tuple(WORD.findall(title.lower())): name for name, texts in (titles or {}).items() for title in texts}
         self.longest_line = max(map(len, self.lines), default=0)
         self.names = [name for name, words in known if len(words) > 1]
         pairs = [Counter(zip(words, words[1:])) for _, words in known if len(words) > 1]
@@ -121,12 +176,14 @@ def scan_licenses(docs: DataFrame, text: str = "text", column: str = "licenses",
 
     NULL and empty texts, and texts without a notice, get an empty array.
     Several licences may match one notice that is close to each of them.
+    ``templates`` replace the usual notices, texts and titles.
     """
+    titles = None if templates else TITLES
     templates = templates or TEMPLATES
 
     @F.arrow_udf("array<struct<license: string, similarity: double, line: int>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(templates, similarity)
+        matcher = Matcher(templates, similarity, titles)
         kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("line", pa.int32())]))
         for texts in batches:
             yield pa.array([matcher.find(t) for t in texts.to_pylist()], kind)

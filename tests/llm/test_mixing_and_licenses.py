@@ -41,6 +41,23 @@ def test_licence_notices(spark, text, found):
     assert {(x.license, x.line) for x in licenses.scan_licenses(rows).first().licenses} == found
 
 
+def test_full_texts_headers_and_titles_name_their_licence():
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8, licenses.TITLES)
+
+    def best(text):
+        return max(matcher.find(text), key=lambda x: x["similarity"], default={"license": None})["license"]
+    for name, text in licenses.TEXTS.items():
+        assert best(f"Some words first.\nCopyright (c) 2024 Jane Doe\n{text}\nand some after") == name
+        assert best(" ".join(text.split())) == name
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    assert [best(header.format(kind)) for kind in ("", "Lesser ", "Affero ")] == ["GPL-3.0", "LGPL-3.0", "AGPL-3.0"]
+    assert best("# MIT License\n\nhello") == "MIT" and best("// SPDX-License-Identifier: EPL-2.0") == "EPL-2.0"
+    assert best("We talked about the MIT License and the weather.") is None
+
+
 def test_pruned_search_equals_all_spans(spark, docs):
     matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
     text = "foo\nThis work is licensed under\nthe GNU General Public License, version 3.\nbar baz\nLicensed under CC BY-NC 4.0. ok"
