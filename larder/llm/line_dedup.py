@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from larder.llm.columns import read_docs, text_of
 from larder.sources.sinks import materialize
 
-#: Sites that make a line boilerplate.
-MIN_SITES = 10
+#: Sites that make a line boilerplate; few, so that passages which a handful of sites copy go too.
+MIN_SITES = 3
 #: log2 of a sketch's registers; its standard error is then 1.6 percent.
 SKETCH_BITS = 12
 #: Estimates within this share of the threshold, twelve standard errors, are counted exactly.
@@ -73,5 +73,5 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
+    """All documents without the lines that three or more sources share."""
     return drop_shared_lines(read_docs(spark, data_dir, "doc_id", "source", "text"))

@@ -95,9 +95,18 @@ def test_lines_that_many_sites_share_keep_one_copy(spark):
         (20, "few\nShared line", None, "x"), (21, None, "s1", "x"), (22, "", "s2", "x"), (23, "Shared line\nShared line", "s3", "x")]
     rows = [(i, t if i < 4 or i > 12 else t.replace("few", f"few {i}"), s, x) for i, t, s, x in rows]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, gone string")
-    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_shared_lines(docs).collect()}
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_shared_lines(docs, min_sites=10).collect()}
     assert got[0] == ("own 0\n  Shared line \n\nfew", 0)
     assert got[1] == ("own 1\n\nfew", 1) and got[11] == ("own 11\n\nfew 11", 1)
     assert (got[20], got[21], got[22], got[23]) == (("few", 1), (None, 0), ("", 0), ("", 2))
     assert line_dedup.drop_shared_lines(docs, min_sites=13).where("n_removed > 0").count() == 0
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_a_long_passage_of_few_sites_keeps_one_copy(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"own {i}\n{passage}\nboth {i % 2}", f"s{i % 3}" if i % 2 else "s0") for i in range(30)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got[0] == f"own 0\n{passage}\nboth 0"
+    assert all(passage not in got[i] for i in range(1, 30)) and got[2] == "own 2\nboth 0"
