@@ -21,6 +21,8 @@ from larder.sources.sinks import materialize, shared_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MEMBER = ["doc_id", "file"]
+#: Streams skip new files that are older than the newest one by more than this; a hundred years, so that none is.
+MAX_FILE_AGE = "36500d"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -47,12 +49,12 @@ def update_groups(spark: SparkSession, source: str, folder: str, doc_id: str = "
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # 4 MB a partition otherwise
     arrived = session.readStream.schema(spark.read.parquet(source).schema).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(source))
+        "maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(_as_pattern(source))
     log, groups = f"{folder}/log", f"{folder}/groups"
     _run(_located(arrived, doc_id, text).select(*MEMBER, digest(F.col("text")).alias("digest"))
          .writeStream.format("parquet").option("path", log), f"{folder}/log-progress")
 
-    logged = session.readStream.schema(spark.read.parquet(log).schema).parquet(log)
+    logged = session.readStream.schema(spark.read.parquet(log).schema).option("maxFileAge", MAX_FILE_AGE).parquet(log)
     state = logged.groupBy("digest").agg(F.max(F.struct(*MEMBER)).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
     _run(state.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch: changed.write.mode("overwrite").parquet(f"{groups}/batch={batch}")),

@@ -1,7 +1,9 @@
+import os
 import re
 import shutil
 import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -38,6 +40,18 @@ def test_exact_groups_grow_with_late_files(spark, docs, texts):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == _exact(texts)
 
 
+def test_exact_groups_take_in_new_files_with_old_times(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = f"{root}/documents.parquet"
+    for doc_id, age in ((1, 0), (2, 400 * 86_400)):
+        seen = set(Path(root).glob("documents.parquet/*.parquet"))
+        spark.createDataFrame([(doc_id, "same")], "doc_id long, text string").coalesce(1).write.mode("append").parquet(path)
+        for file in set(Path(root).glob("documents.parquet/*.parquet")) - seen:
+            os.utime(file, (file.stat().st_mtime - age,) * 2)
+        got = exact_dedup.exact_duplicates(spark, path, f"{root}/state").collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(1, 2, 2), (2, 2, 2)}
+
+
 def test_exact_groups_of_an_empty_table(spark, no_docs):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/documents.parquet"
     no_docs.write.parquet(path)
