@@ -25,6 +25,10 @@ MEMBER = ["doc_id", "file"]
 MAX_FILE_AGE = "36500d"
 
 
+def sha256(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
 def _run(writer, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
@@ -35,7 +39,7 @@ def _located(frame: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def update_groups(spark: SparkSession, source: str, folder: str, doc_id: str = "doc_id", text: str = "text",
-                  digest: Callable[[Column], Column] = lambda t: F.sha2(t, 256),
+                  digest: Callable[[Column], Column] = sha256,
                   files_per_batch: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """Takes in the files that have arrived under ``source`` since the last run with this ``folder``.
 
@@ -75,7 +79,7 @@ def exact_duplicates(spark: SparkSession, source: str, folder: str | None = None
 
     Returns one row per document: ``doc_id``, ``keep_id`` (the largest id of
     its group), ``group_size``, ``kept`` and ``digest``. NULL texts count as
-    empty. Rows that repeat an id are counted, and each is marked as kept if
+    empty. Rows that repeat an id, or have none, are counted, and each is marked as kept if
     its id is the group's. ``folder`` holds the state of earlier runs over a
     growing table; without one, all documents are read afresh. Other options
     are those of :func:`update_groups`.
@@ -86,7 +90,9 @@ def exact_duplicates(spark: SparkSession, source: str, folder: str | None = None
     members = log.join(groups, "digest")
     hits = members.where("group_size > 1").select(*MEMBER, "digest")
     texts = _located(spark.read.parquet(source), options.get("doc_id", "doc_id"), options.get("text", "text"))
-    texts = texts.join(hits.distinct(), MEMBER)
+    texts = texts.withColumn("digest", options.get("digest", sha256)(F.col("text"))).alias("texts")
+    same = [F.col(f"texts.{c}").eqNullSafe(F.col(f"hits.{c}")) for c in hits.columns]
+    texts = texts.join(hits.alias("hits"), same, "left_semi")
     unequal = materialize(texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                           .where("low != high").select("digest"))
     if not unequal.isEmpty():

@@ -52,6 +52,16 @@ def test_exact_groups_take_in_new_files_with_old_times(spark):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(1, 2, 2), (2, 2, 2)}
 
 
+def test_exact_groups_with_repeated_and_missing_ids(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/documents.parquet"
+    rows = [(1, "a"), (1, "bb"), (None, "a"), (2, "a"), (None, "cc"), (3, "cc")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
+    for options in ({}, {"digest": F.length}):
+        got = exact_dedup.exact_duplicates(spark, path, **options).collect()
+        assert sorted((r.doc_id or 0, r.keep_id, r.group_size) for r in got) == [
+            (0, 2, 3), (0, 3, 2), (1, 1, 1), (1, 2, 3), (2, 2, 3), (3, 3, 2)]
+
+
 def test_exact_groups_of_an_empty_table(spark, no_docs):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/documents.parquet"
     no_docs.write.parquet(path)
