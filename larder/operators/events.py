@@ -207,11 +207,14 @@ def duplicate_events(activity: DataFrame) -> DataFrame:
     return agg.where(F.col("copies") >= 2).select("event_id", "copies", ident.alias("identical"))
 
 
+def search_texts(events: DataFrame) -> DataFrame:
+    """Search rows with a non-empty normalised query text."""
+    return events.where("is_search").withColumn("query", collapse_spaces(F.col("query"))).where(F.col("query") != "")
+
+
 def search_queries(events: DataFrame) -> DataFrame:
     """Search rows with a day and a non-empty normalised query text."""
-    q = collapse_spaces(F.col("query"))
-    s = events.where(F.col("is_search") & F.col("day").isNotNull()).withColumn("query", q)
-    return s.where(F.col("query").isNotNull() & (F.col("query") != ""))
+    return search_texts(events.where(F.col("day").isNotNull()))
 
 
 def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:

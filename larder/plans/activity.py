@@ -9,16 +9,19 @@ unless a job says otherwise they count like any other row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import payload
 from larder.functions.timecols import day_of, seconds_crossed
 from larder.operators import events as ev
+from larder.operators.forecast import forecast_counts
 from larder.operators.sampling import approx_distinct, approx_quantiles, stratified_sample
 from larder.operators.tags import recipe_tag_sets
 from larder.sources import preview, read_table
-from larder.sources.sinks import job_dir, write_and_read
+from larder.sources.sinks import job_dir, materialize, write_and_read
 
 
 def _events(spark: SparkSession, data_dir: str, with_query: bool = False) -> DataFrame:
@@ -129,6 +132,18 @@ def recipe_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.recipe_revisits(_events(spark, data_dir))
 
 
+def recipe_demand_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Expected views of every viewed recipe on each of the next ``days`` days.
+
+    The log's last day may still be filling up: it is not learned from, and is
+    the first day forecast.
+    """
+    raw = read_table(spark, data_dir, "website_activity")
+    last = raw.agg(F.max(day_of(F.col("event_timestamp")))).first()[0]
+    counts = ev.recipe_view_counts(ev.parse_events(raw), keep_null_id=False).withColumnRenamed("views", "n")
+    return forecast_counts(materialize(counts), "recipe_id", last or dt.date.today(), days).withColumnRenamed("expected", "expected_views")
+
+
 def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.inactivity_visits(read_table(spark, data_dir, "website_activity"))
 

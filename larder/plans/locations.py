@@ -20,6 +20,7 @@ from larder.functions.geo import MILES_PER_METRE, haversine_m, miles_2dp, whole_
 from larder.functions.text import blank_to_null, upper_key
 from larder.operators import places as pl
 from larder.operators import tags as tg
+from larder.operators.spelling import correct_places, spaced_key
 from larder.sources import read_table, read_tables
 from larder.sources.sinks import job_dir, materialize, write_and_read
 
@@ -220,6 +221,32 @@ def unlocated_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
         "supplier_id", "supplier_name", "supplier_city", "supplier_state")
 
 
+def repair_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return a correction for every address and supplier that matches no gazetteer place.
+
+    ``status`` is ``corrected`` if one place fits best, ``ambiguous`` if
+    several do and ``unknown`` if none does; only a corrected row has a city
+    and state. Each distinct misspelling is looked up once.
+    """
+    addresses, suppliers, cities = read_tables(spark, data_dir, "customer_address", "supplier_info", "us_cities")
+    given = addresses.select(F.lit("customer_address").alias("source"), F.col("address_id").alias("row_id"),
+                             F.col("customer_city").alias("given_city"), F.col("customer_state").alias("given_state"))
+    given = given.unionByName(suppliers.select(
+        F.lit("supplier_info").alias("source"), F.col("supplier_id").alias("row_id"),
+        F.col("supplier_city").alias("given_city"), F.col("supplier_state").alias("given_state")))
+    lost = given.withColumns({"city": upper_key(F.col("given_city")), "state": upper_key(F.col("given_state"))}).join(
+        pl.gazetteer_keys(cities), ["city", "state"], "left_anti")
+    lost = lost.withColumns({"city": spaced_key(F.col("given_city")), "state": spaced_key(F.col("given_state"))})
+    gazetteer = cities.select(spaced_key(F.col("city_name")).alias("city"), spaced_key(F.col("state_abbr")).alias("state"))
+    known = correct_places(lost.select("city", "state"), gazetteer).withColumnsRenamed({"city": "_city", "state": "_state"})
+    single = F.col("candidates") == 1
+    out = lost.join(known, (F.col("city") == F.col("_city")) & F.col("state").eqNullSafe(F.col("_state")), "left").select(
+        "source", "row_id", "given_city", "given_state",
+        F.when(single, "corrected").when(F.col("candidates") > 1, "ambiguous").otherwise("unknown").alias("status"),
+        F.when(single, F.col("right_city")).alias("city"), F.when(single, F.col("right_state")).alias("state"))
+    return write_and_read(out, f"{job_dir(spark, 'repair_places', data_dir)}/places")
+
+
 def _supplier_sites(suppliers: DataFrame, places: DataFrame) -> DataFrame:
     s = suppliers.select("supplier_id", upper_key(F.col("supplier_city")).alias("city"),
                          upper_key(F.col("supplier_state")).alias("state"))

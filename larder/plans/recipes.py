@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators import tags as tg
+from larder.operators.bundles import count_supersets, frequent_bundles
+from larder.operators.events import parse_events, search_texts
+from larder.operators.search import word_set
 from larder.sources import read_table, read_tables
+from larder.sources.sinks import materialize
 
 
 def recipe_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +116,34 @@ def customer_top_recipes(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     return customers.join(leaders, "tags").join(ranked, "leader").select("customer_id", "rank", "recipe_id", "score")
 
 
+def preference_bundles(spark: SparkSession, data_dir: str, least_customers: int = 10, least_share: float = 0.005) -> DataFrame:
+    """Combinations of two or more tags that many customers hold together, and the recipes that satisfy each.
+
+    A combination is kept when at least ``least_customers`` and ``least_share``
+    of all customers with active preferences hold all of its tags.
+    """
+    active, recipes = _tags_and_recipes(spark, data_dir)
+    bundles = frequent_bundles(active.groupBy("customer_id").agg(F.collect_list("tag").alias("tags")), "tags",
+                               least_customers, least_share)
+    return count_supersets(bundles, "bundle", recipes, "recipe_id", "tag", "recipes").select(
+        F.col("bundle").alias("tags"), F.col("baskets").alias("customers"), "recipes")
+
+
+def search_catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each search text was asked, and how many recipes hold all its words in their name or tags.
+
+    A text without recipes shows what the catalogue lacks. Texts with the same
+    words share one look-up.
+    """
+    activity, recipe = read_tables(spark, data_dir, "website_activity", "recipe")
+    queries = search_texts(parse_events(activity, with_query=True)).groupBy("query").agg(
+        F.count_distinct("event_id").alias("searches")).withColumn("words", word_set(F.col("query")))
+    queries = materialize(queries)
+    words = recipe.select("recipe_id", F.explode(word_set(F.col("recipe_name"), F.col("tag_list"))).alias("word"))
+    answers = count_supersets(queries.select("words").distinct(), "words", words, "recipe_id", "word", "recipes")
+    return queries.join(answers, "words").select("query", "searches", "recipes")
+
+
 def survey_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     survey, customers, tags = read_tables(spark, data_dir, "customer_survey", "customer_data", "recipe_tags")
     return tg.survey_quality_report(survey, customers, tags)

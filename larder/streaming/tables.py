@@ -19,14 +19,18 @@ from larder.sources.schemas import SCHEMAS
 from larder.sources.sinks import materialize
 
 
+#: Streams skip new files that are older than the newest one by more than this; a hundred years, so that none is.
+MAX_FILE_AGE = "36500d"
+
+
 def event_source(spark: SparkSession, folder: str, pattern: str = "website_activity.parquet",
                  files_per_batch: int = 100) -> DataFrame:
-    """The event log as a stream, oldest files first.
+    """The event log as a stream, oldest files first; a new file is read however old its modification time is.
 
     ``pattern`` names files, or folders of part files, in ``folder``.
     """
     return (spark.readStream.schema(SCHEMAS["website_activity"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder.rstrip('/')}/{{{pattern}}}"))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(f"{folder.rstrip('/')}/{{{pattern}}}"))
 
 
 def run_available(writer) -> None:
