@@ -79,13 +79,15 @@ def daily_session_duration(spans: DataFrame) -> DataFrame:
         F.round(F.avg("length_seconds"), 6).alias("avg_session_duration"))
 
 
-def session_day_metrics(days: DataFrame) -> DataFrame:
+def session_day_metrics(days: DataFrame, *session: str | Column) -> DataFrame:
     """Per (session, day) row, attach whole-session totals through a window over sessions.
 
+    ``session`` says what makes a session, if it is not ``session_id`` alone.
+
     The window runs over the (session, day) aggregate, at most one row per
     session and day, so even the largest session is a few hundred rows here.
     """
-    w = Window.partitionBy("session_id")
+    w = Window.partitionBy(*session or ["session_id"])
     out = days.withColumns({
         "s_views": F.sum("views").over(w),
         "s_searches": F.sum("searches").over(w),
@@ -96,15 +98,60 @@ def session_day_metrics(days: DataFrame) -> DataFrame:
 
 
 def weighted_search_terms(m: DataFrame) -> tuple[Column, Column]:
-    """Numerator and denominator terms of the row-weighted search mean.
+    """Numerator and denominator terms of the row-weighted search mean, as whole numbers.
 
     For a non-NULL session s viewing a recipe (v > 0) with e rows on day d and
     c distinct searches overall, each (s, d) adds e*v*c and e*v; searches before
     and after the view count alike.
     """
     ok = F.col("session_id").isNotNull() & (F.col("s_views") > 0)
-    ev = F.col("rows").cast("double") * F.col("s_views")
-    return F.when(ok, ev * F.col("s_searches")), F.when(ok, ev)
+    e, v, c = (F.col(name).cast("decimal(12,0)") for name in ("rows", "s_views", "s_searches"))
+    return F.when(ok, e * v * c), F.when(ok, e * v)
+
+
+def day_sums(m: DataFrame) -> list[Column]:
+    """Sums per day, over rows of :func:`session_day_metrics`, from which :func:`day_metrics` makes the daily metrics."""
+    length = F.when(F.col("is_start_day"), seconds_crossed(F.col("s_start"), F.col("s_end")))
+    num, den = weighted_search_terms(m)
+    return [F.count("session_id").alias("session_count"), F.sum(length).alias("seconds"), F.count(length).alias("lengths"),
+            F.sum(num).alias("weighted_searches"), F.sum(den).alias("search_weight")]
+
+
+def day_metrics() -> list[Column]:
+    """Sessions, mean session length and weighted search mean from the columns of :func:`day_sums`; NULL for the NULL day."""
+    mean_length = F.col("seconds") / F.when(F.col("lengths") > 0, F.col("lengths"))
+    mean_searches = F.col("weighted_searches").cast("double") / F.when(F.col("search_weight") > 0, F.col("search_weight").cast("double"))
+    metrics = {"session_count": F.col("session_count"), "avg_session_duration": F.round(mean_length, 6),
+               "avg_search_count": F.round(mean_searches, 6)}
+    return [F.when(F.col("day").isNotNull(), metric).alias(name) for name, metric in metrics.items()]
+
+
+def daily_metrics(events: DataFrame) -> DataFrame:
+    """Sessions, mean session length and weighted search mean per day."""
+    m = session_day_metrics(session_days(events))
+    return m.groupBy("day").agg(*day_sums(m)).select("day", *day_metrics())
+
+
+def daily_report(events: DataFrame) -> DataFrame:
+    """Sessions, mean session length, weighted search mean and most viewed recipe of each day, from one pass over the events.
+
+    Events are counted per session, day, viewed recipe and search id. These
+    counts are then summed twice at once, per session and day and per recipe
+    and day, so that one table feeds every metric.
+    """
+    fine = events.groupBy("session_id", "day", F.when(F.col("is_view"), F.col("recipe_id")).alias("viewed"),
+                          F.when(F.col("is_search"), F.col("event_id")).alias("searched")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("is_view").cast("long")).alias("views"),
+        F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"))
+    both = fine.groupingSets([["session_id", "day"], ["viewed", "day"]], "session_id", "viewed", "day").agg(
+        F.grouping("session_id").alias("of_recipe"), F.sum("rows").alias("rows"), F.sum("views").alias("views"),
+        F.count("searched").alias("searches"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    both = both.where("of_recipe = 0 or viewed is not null and day is not null")
+    # A recipe's day is a window of its own: only rows of a session belong together.
+    m = session_day_metrics(both, "session_id", "viewed", F.when(F.col("of_recipe") == 1, F.col("day")))
+    m = m.withColumn("is_start_day", F.col("is_start_day") & (F.col("of_recipe") == 0))
+    top = F.min(F.when(F.col("of_recipe") == 1, F.struct(-F.col("views"), F.col("viewed").alias("recipe_id"))))
+    return m.groupBy("day").agg(*day_sums(m), top.alias("top")).select("day", *day_metrics(), "top.recipe_id")
 
 
 def join_on_spine(days: DataFrame, *metrics: DataFrame) -> DataFrame:

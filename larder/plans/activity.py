@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import payload
-from larder.functions.timecols import day_of, seconds_crossed
+from larder.functions.timecols import day_of
 from larder.operators import events as ev
 from larder.operators.forecast import forecast_counts
 from larder.operators.sampling import approx_distinct, approx_quantiles, stratified_sample
@@ -28,40 +28,16 @@ def _events(spark: SparkSession, data_dir: str, with_query: bool = False) -> Dat
     return ev.parse_events(read_table(spark, data_dir, "website_activity"), with_query)
 
 
-def daily_activity_metrics(events: DataFrame) -> DataFrame:
-    """Sessions, mean session length and weighted search mean per day, in one pass.
-
-    Built from the (session, day) aggregate plus a window over sessions on that
-    small table; the NULL session id is one session for lengths and is never
-    counted as a session.
-    """
-    m = ev.session_day_metrics(ev.session_days(events))
-    num, den = ev.weighted_search_terms(m)
-    length = seconds_crossed(F.col("s_start"), F.col("s_end"))
-    return m.groupBy("day").agg(
-        F.count("session_id").alias("session_count"),
-        F.round(F.avg(F.when(F.col("is_start_day"), length)), 6).alias("avg_session_duration"),
-        F.round(F.sum(num).cast("double") / F.sum(den), 6).alias("avg_search_count"),
-    )
-
-
-def daily_report(events: DataFrame) -> DataFrame:
-    """All daily metrics of the given events on the spine of their days; the NULL day has no metrics."""
-    top = ev.daily_top_recipe(events).select("day", "recipe_id")
-    return ev.join_on_spine(events.select("day").distinct(), daily_activity_metrics(events), top)
-
-
 def daily_activity_report(spark: SparkSession, data_dir: str, search: str = "search",
                           view: str = "view_recipe") -> DataFrame:
     """Per event day: distinct sessions, mean session length, weighted search mean, top recipe.
 
     ``search`` and ``view`` name the events that count as searches and recipe views.
 
-    One row per distinct day, a NULL day included, whose metrics are NULL. All inputs of the
-    final joins hold one row per day, so they are broadcast at any scale.
+    One row per distinct day, a NULL day included, whose metrics are NULL. The log is read once.
     """
     events = ev.parse_events(read_table(spark, data_dir, "website_activity"), search=search, view=view)
-    return daily_report(events).orderBy(F.col("day").asc_nulls_first())
+    return ev.daily_report(events).orderBy(F.col("day").asc_nulls_first())
 
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

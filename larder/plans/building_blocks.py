@@ -21,7 +21,6 @@ from larder.operators import events as ev
 from larder.operators import places as pl
 from larder.operators import ranking as rk
 from larder.operators import tags as tg
-from larder.plans.activity import daily_activity_metrics
 from larder.sources import read_table, read_tables
 
 
@@ -89,7 +88,7 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_on_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics lined up on the spine of event days; missing metrics stay NULL."""
     events = ev.parse_events(read_table(spark, data_dir, "website_activity"))
-    return ev.join_on_spine(events.select("day").distinct(), daily_activity_metrics(events))
+    return ev.join_on_spine(events.select("day").distinct(), ev.daily_metrics(events))
 
 
 def summarize_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,15 +78,19 @@ def _delete_at_exit(spark: SparkSession, path: str) -> None:
         folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint location and read it back.
 
     Used by iterative jobs to cut lineage between steps: unlike an eager
     ``checkpoint()``, which runs the plan twice (once to count, once to write),
     this computes each step exactly once, and the result survives the loss of
     any executor. The folder goes when the session's process ends.
+
+    ``reader`` is the session that reads it back, if not the one of ``df``. A
+    stream's micro-batches come in a session without adaptive execution; what
+    is read back by another can use it.
     """
-    spark = df.sparkSession
+    spark = reader or df.sparkSession
     path = f"{shared_dir(spark)}/larder/_steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
     _delete_at_exit(spark, path)

@@ -16,13 +16,11 @@ from pyspark.sql import types as T
 
 from larder.functions.timecols import day_of, hour_of, seconds_crossed
 from larder.operators import events as ev
-from larder.operators.ingest import CLEAN_COLUMNS, RAW_COLUMNS, classify_events, clean_rows, quarantined_rows
-from larder.plans.activity import daily_report
+from larder.operators.ingest import CLEAN_COLUMNS, classify_events, clean_rows, quarantined_rows
 from larder.sources.schemas import SCHEMAS
-from larder.sources.sinks import job_dir
+from larder.sources.sinks import job_dir, materialize
 from larder.streaming.tables import event_source, replace_partitions, run_available, semi_null_safe, upsert
-
-SPAN_BUCKETS = 64
+from larder.streaming.versions import read_latest, write_version
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
@@ -94,25 +92,35 @@ def stream_recipe_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("day", "recipe_id", "views")
 
 
+SPANS_SCHEMA = T.StructType([
+    T.StructField("session_id", T.StringType()), T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("end_time", T.TimestampNTZType()), T.StructField("length_seconds", T.LongType()), T.StructField("events", T.LongType())])
+
+
 def session_spans_stream(source: DataFrame, out: str, checkpoint: str) -> None:
-    """Running least/greatest time and row count per session id (NULL id included)."""
+    """Running least and greatest time and row count per session id (NULL id included).
+
+    Each batch writes only the sessions it changed; :func:`session_spans_table` reads the current ones.
+    """
     spans = source.groupBy("session_id").agg(
         F.min("event_timestamp").alias("start_time"), F.max("event_timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("events"))
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumns({
-            "length_seconds": seconds_crossed(F.col("start_time"), F.col("end_time")),
-            "_bucket": F.pmod(F.xxhash64("session_id"), F.lit(SPAN_BUCKETS)),
-        })
-    run_available(spans.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_upsert_batches(["session_id"], "_bucket", out, finish)))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch, source.sparkSession)
+        length = seconds_crossed(F.col("start_time"), F.col("end_time"))
+        write_version(changed.withColumn("length_seconds", length).select(*SPANS_SCHEMA.names), out, ["session_id"], batch_id)
+    run_available(spans.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply))
+
+
+def session_spans_table(spark: SparkSession, out: str) -> DataFrame:
+    return read_latest(spark, out, ["session_id"], SPANS_SCHEMA)
 
 
 def stream_session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "stream_session_spans", data_dir)
     session_spans_stream(event_source(spark, data_dir), out, ck)
-    return spark.read.parquet(out).select("session_id", "start_time", "end_time", "length_seconds", "events")
+    return session_spans_table(spark, out)
 
 
 def hourly_event_counts_stream(source: DataFrame, root: str, checkpoint: str) -> None:
@@ -148,37 +156,81 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+#: Counts of one session on one day, sums of one day, and views of one recipe on one day.
+SESSION_DAYS = T.StructType([
+    T.StructField("session_id", T.StringType()), T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()),
+    T.StructField("views", T.LongType()), T.StructField("searches", T.LongType()), T.StructField("first_ts", T.TimestampNTZType()),
+    T.StructField("last_ts", T.TimestampNTZType())])
+RECIPE_DAYS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("recipe_id", T.StringType()), T.StructField("views", T.LongType())])
+DAY_SUMS = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("session_count", T.LongType()), T.StructField("seconds", T.LongType()),
+    T.StructField("lengths", T.LongType()), T.StructField("weighted_searches", T.DecimalType(38, 0)),
+    T.StructField("search_weight", T.DecimalType(38, 0)), T.StructField("top", T.StructType(
+        [T.StructField("fewer", T.LongType()), T.StructField("recipe_id", T.StringType())]))])
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """Counts of a session and day from several rows as one row."""
+    return rows.groupBy("session_id", "day").agg(*[F.sum(c).alias(c) for c in ("rows", "views", "searches")],
+                                                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def _day_sums(session_days: DataFrame, sign: int) -> DataFrame:
+    sums = ev.session_day_metrics(session_days).groupBy("day").agg(*ev.day_sums(session_days))
+    return sums.select("day", *[(F.col(c) * sign).alias(c) for c in DAY_SUMS.names[1:-1]])
+
+
 def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str) -> None:
-    """Maintain the daily activity report as rows arrive.
-
-    Each micro-batch is first written to a landing table under its batch id
-    (so a replayed batch overwrites itself), then every day the batch can
-    change is recomputed from the landing table: the batch's own days plus
-    every day of each session it touches, since a session's new rows change
-    its length, start day and search weights on all its days. Only the rows
-    of sessions active on those days are read, and only those day partitions
-    of the report are rewritten.
+    """Maintain the daily activity report from changed counts as rows arrive.
+
+    No rows of the log are kept: a batch is counted per session, day and
+    recipe, and these counts are added to small versioned tables. A session's
+    new rows change its length, start day and search weights on all its days,
+    so what the session added to the sums of those days before is taken off and
+    what it adds now is put on. A recipe's views only grow, so a day's most
+    viewed recipe is the one before or one of the batch. The ids of counted
+    searches live in the stream's state, which tells copies apart however late
+    they arrive.
     """
-    landing, out = f"{root}/landing", f"{root}/table"
+    spark = source.sparkSession
+    sessions, recipes, days, out = (f"{root}/{name}" for name in ("session_days", "recipe_days", "day_sums", "table"))
+    columns = ["session_id", "day", "event_timestamp", "viewed", "is_view", "row", "search"]
+    events = ev.parse_events(source).withColumn("viewed", F.when(F.col("is_view"), F.col("recipe_id")))
+    rows = events.withColumns({"row": F.lit(1), "search": F.lit(0)}).select(*columns)
+    searches = events.where("is_search and event_id is not null").dropDuplicates(["session_id", "day", "event_id"]).withColumns(
+        {"row": F.lit(0), "search": F.lit(1), "is_view": F.lit(False)}).select(*columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.withColumn("day", day_of(F.col("event_timestamp"))).hint("rebalance", "day").write.mode("overwrite")
-         .partitionBy("day").parquet(f"{landing}/_batch={batch_id}"))
-        rows = spark.read.parquet(landing).select(*RAW_COLUMNS, "day")
-        sessions = batch.select("session_id").distinct()
-        days = (semi_null_safe(rows, sessions, ["session_id"]).select("day")
-                .unionByName(batch.select(day_of(F.col("event_timestamp")).alias("day"))).distinct())
-        active = semi_null_safe(rows, days, ["day"]).select("session_id").distinct()
-        needed = semi_null_safe(rows, active, ["session_id"]).select(*RAW_COLUMNS)
-        events = ev.parse_events(needed)
-        report = daily_report(events).select(*REPORT_SCHEMA.names)
-        replace_partitions(semi_null_safe(report, days, ["day"]), out, "day")
-    run_available(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+        counted = materialize(batch.groupBy("session_id", "day", F.col("viewed").alias("recipe_id")).agg(
+            F.sum("row").alias("rows"), F.sum((F.col("is_view")).cast("long")).alias("views"), F.sum("search").alias("searches"),
+            F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts")), spark)
+
+        added = _merged(counted).select(*SESSION_DAYS.names)
+        before = read_latest(spark, sessions, ["session_id", "day"], SESSION_DAYS, batch_id)
+        before = materialize(semi_null_safe(before, added.select("session_id").distinct(), ["session_id"]))
+        after = materialize(_merged(before.unionByName(added)).select(*SESSION_DAYS.names))
+        write_version(semi_null_safe(after, added, ["session_id", "day"]), sessions, ["session_id", "day"], batch_id)
+
+        viewed = counted.where("recipe_id is not null and day is not null").groupBy("day", "recipe_id").agg(F.sum("views").alias("views"))
+        known = read_latest(spark, recipes, ["day", "recipe_id"], RECIPE_DAYS, batch_id).withColumnRenamed("views", "_known")
+        viewed = materialize(viewed.join(known, ["day", "recipe_id"], "left").select(
+            "day", "recipe_id", (F.col("views") + F.coalesce("_known", F.lit(0))).alias("views")))
+        write_version(viewed, recipes, ["day", "recipe_id"], batch_id)
+
+        change = _day_sums(after, 1).unionByName(_day_sums(before, -1)).withColumn("top", F.lit(None).cast(DAY_SUMS["top"].dataType))
+        tops = viewed.select("day", F.struct((-F.col("views")).alias("fewer"), "recipe_id").alias("top"))
+        change = change.unionByName(tops, allowMissingColumns=True)
+        old = read_latest(spark, days, ["day"], DAY_SUMS, batch_id)
+        sums = semi_null_safe(old, change.select("day").distinct(), ["day"]).unionByName(change).groupBy("day").agg(
+            *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in DAY_SUMS[1:-1]], F.min("top").alias("top"))
+        sums = materialize(sums)
+        write_version(sums, days, ["day"], batch_id)
+        replace_partitions(sums.select("day", *ev.day_metrics(), "top.recipe_id"), out, "day")
+    run_available(rows.unionByName(searches).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
 
 
 def stream_daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "stream_daily_activity_report", data_dir)
     daily_activity_report_stream(event_source(spark, data_dir), root, f"{root}/_checkpoint")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/table").select(*REPORT_SCHEMA.names)
-

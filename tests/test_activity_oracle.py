@@ -27,3 +27,8 @@ def test_matches_expected_sql(spark, sf001, con, name):
     got = spark_rows(getattr(jobs, name)(spark, sf001), digits=5)
     want = duck_rows(con, sql_text(name), digits=5)
     assert_same_rows(got, want)
+
+
+def test_daily_report_reads_the_log_once(spark, sf001):
+    plan = jobs.daily_activity_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

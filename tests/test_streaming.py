@@ -13,6 +13,7 @@ from larder.plans import activity
 from larder.sources import read_table
 from larder.streaming import jobs as sj
 from larder.streaming.tables import event_source
+from larder.streaming.versions import FULL_EVERY, read_latest, write_version
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -70,8 +71,7 @@ def test_recipe_view_counts(spark, feed):
 
 def test_session_spans(spark, feed):
     out = _run_with_restart(spark, feed, "sp", lambda s, o: sj.session_spans_stream(s, f"{o}/t", f"{o}/ck"))
-    got = spark_rows(spark.read.parquet(f"{out}/t").select(
-        "session_id", "start_time", "end_time", "length_seconds", "events"))
+    got = spark_rows(sj.session_spans_table(spark, f"{out}/t"))
     assert_same_rows(got, spark_rows(activity.session_spans(spark, feed["batch"])))
 
 
@@ -96,6 +96,50 @@ def test_ingest(spark, feed):
     assert_same_rows(spark_rows(spark.read.parquet(f"{out}/quarantine").select(*q.columns)), spark_rows(q))
 
 
+BATCH_JOBS = {
+    "dedupe_events": lambda spark, d: read_table(spark, d, "website_activity").distinct(),
+    "daily_sessions": activity.daily_sessions,
+    "hourly_event_counts": activity.hourly_event_counts,
+    "session_spans": activity.session_spans,
+    "daily_activity_report": activity.daily_activity_report,
+    "recipe_view_counts": lambda spark, d: ev.recipe_view_counts(
+        ev.parse_events(read_table(spark, d, "website_activity")), keep_null_id=False),
+    "ingest_website_activity": lambda spark, d: clean_rows(classify_events(read_table(spark, d, "website_activity"))),
+}
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_a_later_run_takes_in_files_of_any_age(spark, sf0001, name):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{root}/website_activity.parquet"
+    first, second = read_table(spark, sf0001, "website_activity").randomSplit([0.8, 0.2], seed=1)
+    first.coalesce(2).write.parquet(folder)
+    job = getattr(sj, f"stream_{name}")
+    job(spark, root)
+    second.coalesce(1).write.mode("append").parquet(folder)
+    newest = max((os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part")), key=os.path.getmtime)
+    long_ago = time.time() - 400 * 86_400
+    os.utime(newest, (long_ago, long_ago))
+    want = BATCH_JOBS[name](spark, root)
+    assert_same_rows(spark_rows(job(spark, root).select(*want.columns)), spark_rows(want))
+
+
+def test_versions_hold_the_latest_rows(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    frame = spark.createDataFrame([], "k string, n long")
+    expected, at_full = {}, {}
+    assert read_latest(spark, out, ["k"], frame.schema).count() == 0
+    for version in range(FULL_EVERY + 2):
+        rows = {None if version % 3 == 0 else f"k{version % 5}": version, f"only {version}": version}
+        for _ in range(2 if version in (4, FULL_EVERY - 1) else 1):  # a batch that runs again changes nothing
+            write_version(spark.createDataFrame(list(rows.items()), frame.schema), out, ["k"], version)
+        expected |= rows
+        at_full = dict(expected) if version == FULL_EVERY - 1 else at_full
+    assert dict(map(tuple, read_latest(spark, out, ["k"], frame.schema).collect())) == expected
+    assert dict(map(tuple, read_latest(spark, out, ["k"], frame.schema, before=FULL_EVERY).collect())) == at_full
+    assert spark.read.parquet(f"{out}/_version={FULL_EVERY}").count() == 2
+
+
 def test_registered_jobs_read_a_folder_of_part_files(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     read_table(spark, sf0001, "website_activity").repartition(3).write.parquet(f"{root}/website_activity.parquet")
