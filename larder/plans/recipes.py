@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from larder.operators import tags as tg
 from larder.operators.bundles import count_supersets, frequent_bundles
 from larder.operators.events import parse_events, search_texts
+from larder.operators.linkage import link_records, tags_by_words
 from larder.operators.search import word_set
 from larder.sources import read_table, read_tables
-from larder.sources.sinks import materialize
+from larder.sources.sinks import job_dir, materialize, write_and_read
 
 
 def recipe_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,25 @@ def search_catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.join(answers, "words").select("query", "searches", "recipes")
 
 
+def import_partner_recipes(spark: SparkSession, data_dir: str, least_similarity: float = 0.75, least_share: float = 0.35) -> DataFrame:
+    """Write and return every partner recipe with the catalogue's recipe that it repeats, if any, and with tags.
+
+    Recipes are the same dish when their names share enough words. A recipe
+    without tags gets those that tagged partner recipes with the same words in
+    their names usually have.
+    """
+    partner, recipe = read_tables(spark, data_dir, "partner_recipe", "recipe")
+    sets = [word_set(F.col("recipe_name")).alias("words"), F.coalesce(F.array_sort(tg.tag_set(F.col("tag_list"))), F.array()).alias("tags")]
+    partner = materialize(partner.select("partner_recipe_id", *sets))
+    linked = link_records(partner, recipe.select(F.col("recipe_id").alias("id"), *sets), least_similarity)
+    untagged = F.size("tags") == 0
+    suggestions = tags_by_words(partner.where(~untagged), partner.where(untagged), least_share)
+    out = partner.join(linked, ["words", "tags"], "left").join(suggestions, "words", "left").select(
+        "partner_recipe_id", F.col("linked_id").alias("recipe_id"), F.col("similarity").alias("name_similarity"), untagged.alias("suggested"),
+        F.when(untagged, F.coalesce("suggestion", "tags")).otherwise(F.col("tags")).alias("tags"))
+    return write_and_read(out, f"{job_dir(spark, 'import_partner_recipes', data_dir)}/recipes")
+
+
 def survey_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     survey, customers, tags = read_tables(spark, data_dir, "customer_survey", "customer_data", "recipe_tags")
     return tg.survey_quality_report(survey, customers, tags)

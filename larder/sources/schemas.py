@@ -33,6 +33,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "recipe": _schema(
         ("recipe_id", _L), ("recipe_name", _S), ("tag_list", T.ArrayType(_S, True))
     ),
+    "partner_recipe": _schema(
+        ("partner_recipe_id", _L), ("recipe_name", _S), ("tag_list", T.ArrayType(_S, True))
+    ),
     "website_activity": _schema(
         ("event_id", _L), ("session_id", _S), ("event_timestamp", _TS), ("event_details", _S)
     ),
