@@ -48,7 +48,9 @@ def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e
     g, the flow into b is the sum over b's groups of X(g) - x(b). So every
     iteration is two grouped sums over the incidence rows, and a group holding
     every item costs one row per item, not one per pair. Rank held by items
-    without edges is spread evenly. Returns ``item``, ``groups``, ``rank``.
+    without edges is spread evenly. The change shrinks with every iteration
+    until it is below ``tol`` or only rounding is left. Returns ``item``,
+    ``groups``, ``rank``.
     """
     sizes = incidence.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
     deg = materialize(incidence.join(sizes, "grp").groupBy("item")
@@ -59,6 +61,7 @@ def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e
     dangling = dangling / n
     inc = materialize(incidence.select("grp", "item"))
     rank = deg.select("item", "groups", "_w", F.lit(1.0 / n).alias("rank"))
+    last = float("inf")
     while True:
         cur = rank.withColumn("_x", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(0.0))
         group_sum = inc.join(cur.select("item", "_x"), "item").groupBy("grp").agg(F.sum("_x").alias("_X"))
@@ -72,5 +75,6 @@ def coview_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e
         delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
                                   F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0))).first()
         rank = new.drop("_old")
-        if delta is None or delta < tol:
+        if delta is None or delta < tol or delta >= last:
             return rank.select("item", "groups", "rank")
+        last = delta

@@ -22,6 +22,7 @@ from larder.operators import places as pl
 from larder.operators import ranking as rk
 from larder.operators import tags as tg
 from larder.sources import read_table, read_tables
+from larder.sources.sinks import materialize
 
 
 def _orders(spark, d):
@@ -198,10 +199,11 @@ def array_membership_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def self_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks 1, 2 and 3 of each order's dearest lines aligned by joining the ranking to itself."""
+    """Ranks 1, 2 and 3 of each order's dearest lines aligned by joining the ranking, made once, to itself."""
     li = _lines(spark, data_dir).select("l_orderkey", "l_linenumber", "l_extendedprice")
     r = rk.top_n_per_group(li, ["l_orderkey"], [F.col("l_extendedprice").desc_nulls_last(),
                                                 F.col("l_linenumber").asc_nulls_last()], 3, ties=False)
+    r = materialize(r)
     a, b, c = (r.where(F.col("rank") == i).select("l_orderkey", F.col("l_extendedprice").alias(f"price_{i}"))
                for i in (1, 2, 3))
     return a.join(b, "l_orderkey").join(c, "l_orderkey")
