@@ -31,6 +31,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _without(lines: Column, places: Column) -> Column:
+    """The lines but those at the given places, in time that grows with their number: no line is searched for in a list."""
+    return F.transform(F.array(lines), lambda whole: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), places), lambda place: F.get(whole, place)))[0]
+
+
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines carried by at least ``min_sites`` distinct sites, with the place of the copy that stays.
 
@@ -38,8 +44,7 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     ``place``. NULL sites count for none. Returns ``line`` and ``first``, the
     smallest place.
     """
-    per_site = lines.groupBy("line", "site").agg(F.min("place").alias("place"))
-    sketched = materialize(per_site.groupBy("line").agg(
+    sketched = materialize(lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("place").alias("first"))
         .where(F.col("sites") >= min_sites * (1 - NEAR)))
     near = sketched.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
@@ -65,7 +70,7 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     gone = (lines.join(shared, "line").where(~F.col("place").eqNullSafe(F.col("first")))
             .groupBy("doc").agg(F.collect_set("place.pos").alias("gone")))
     whole = F.col(f"_docs.`{text}`")
-    kept = F.array_join(F.filter(_lines(whole), lambda line, i: ~F.array_contains("_gone.gone", i)), "\n")
+    kept = F.array_join(_without(_lines(whole), F.col("_gone.gone")), "\n")
     changed = F.when(F.col("_gone.gone").isNull(), whole).otherwise(kept).alias(text)
     return (docs.alias("_docs").join(gone.alias("_gone"), F.col(f"_docs.`{doc_id}`").eqNullSafe(F.col("_gone.doc")), "left")
             .select(*(changed if c == text else F.col(f"_docs.`{c}`") for c in docs.columns if c != "n_removed"),

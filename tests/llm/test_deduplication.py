@@ -1,7 +1,9 @@
 import os
+import random
 import re
 import shutil
 import tempfile
+import time
 from collections import defaultdict
 from pathlib import Path
 
@@ -134,3 +136,33 @@ def test_a_long_passage_of_few_sites_keeps_one_copy(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got[0] == f"own 0\n{passage}\nboth 0"
     assert all(passage not in got[i] for i in range(1, 30)) and got[2] == "own 2\nboth 0"
+
+
+def test_shared_lines_equal_a_plain_count(spark):
+    # Made-up documents: a few lines recur everywhere, others by chance.
+    rng = random.Random(8)
+    rows = [(i, "\n".join(rng.choice([f"line {rng.randrange(60)}", " common ", "", f"own {i}"]) for _ in range(rng.randrange(12))),
+             rng.choice(["a", "a", "a", "b", "c", "d", "e", None]), 5) for i in range(150)] + [(151, None, "a", 5)]
+    sites, first = defaultdict(set), {}
+    for i, text, site, _ in rows:
+        for at, line in enumerate((text or "").split("\n")):
+            sites[line.strip()].add(site)
+            first.setdefault(line.strip(), (i, at))
+    for least in (2, 3, 5):
+        shared = {line for line, found in sites.items() if line and len(found - {None}) >= least}
+        expected = {}
+        for i, text, *_ in rows:
+            lines = (text or "").split("\n")
+            kept = [line for at, line in enumerate(lines) if line.strip() not in shared or first[line.strip()] == (i, at)]
+            expected[i] = (None if text is None else "\n".join(kept), len(lines) - len(kept))
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_removed int")
+        assert {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_shared_lines(docs, min_sites=least).collect()} == expected
+
+
+def test_long_texts_of_shared_lines_take_time_in_proportion(spark):
+    text = "\n".join(f"line {i}" for i in range(200_000))
+    docs = spark.createDataFrame([(i, text, f"s{i}") for i in range(3)], "doc_id long, text string, source string")
+    began = time.monotonic()
+    assert sorted((r.doc_id, len(r.text), r.n_removed) for r in line_dedup.drop_shared_lines(docs).collect()) == [
+        (0, len(text), 0), (1, 0, 200_000), (2, 0, 200_000)]
+    assert time.monotonic() - began < 60  # a search through the removed lines for each line would take many minutes
