@@ -41,6 +41,18 @@ def id_fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest hashes of an id, the same in every run.
+
+    Rows are first cut to hashes below a bound that leaves a few more than
+    wanted, so the task that picks the last ones gets no more of them from a
+    larger table.
+    """
+    share = (most + 10 * most ** 0.5 + 100) / max(1, rows.count())
+    bound = F.lit(min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63))
+    return rows.where(F.xxhash64(key) <= bound).orderBy(F.xxhash64(key), key).limit(most)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``text`` and 0/1 ``label`` of at most ``most`` labelled documents, written once.
 
@@ -48,5 +60,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     without an id or a label are left out.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    chosen = F.broadcast(hashed_sample(known, "doc_id", most))
     return materialize(docs.join(chosen, "doc_id").select(text_of("text").alias("text"), "label"))

@@ -143,8 +143,40 @@ def train(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rounds:
     return LineModel(unary, steps)
 
 
+def spliced(lengths: np.ndarray, order: np.random.Generator, run: int = 4, runs: int = 6) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of all texts in new sequences, each of several short runs from anywhere, and the sequences' lengths.
+
+    Labelled texts are mostly of one kind throughout. Sequences spliced from
+    them show the field what a change from content to boilerplate looks like.
+    """
+    starts = np.cumsum(lengths) - lengths
+    parts = [np.arange(start + at, min(start + at + run, start + n)) for start, n in zip(starts, lengths) for at in range(0, n, run)]
+    parts = [parts[i] for i in order.permutation(len(parts))]
+    sizes = [sum(map(len, parts[i:i + runs])) for i in range(0, len(parts), runs)]
+    return np.concatenate([np.zeros(0, np.int64), *parts]), np.array(sizes, np.int64)
+
+
+def train_on_texts(features: np.ndarray, lengths: np.ndarray, good: np.ndarray, passes: int = 3) -> LineModel:
+    """Learns to tell lines apart from texts that are only labelled as a whole.
+
+    All lines of a good text are content. A bad text has some boilerplate: at
+    first all its lines count as such, then those that look like it by
+    themselves, and always the likeliest one.
+    """
+    text, order = np.repeat(np.arange(len(lengths)), lengths), np.random.default_rng(1)
+    bad = ~good[text]
+    labels = bad.astype(np.int64)
+    for _ in range(passes):
+        lines, sizes = spliced(lengths, order)
+        model = train(features[lines], sizes, labels[lines])
+        scores, likeliest = features @ model.unary, np.full(len(lengths), -np.inf)
+        np.maximum.at(likeliest, text, scores)
+        labels = (bad & ((scores > 0) | (scores == likeliest[text]))).astype(np.int64)
+    return model
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> LineModel:
-    """Learns from labelled documents: lines of good ones are content, those of bad ones boilerplate."""
+    """Learns from labelled documents: good ones hold content only, bad ones some boilerplate."""
     sample = labelled_sample(docs, labels, "quality", TRAINING_TEXTS)
 
     @F.arrow_udf("array<double>")
@@ -154,7 +186,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> LineModel:
     rows = sample.select("label", features("text").alias("lines")).toPandas()
     lines = [np.asarray(r).reshape(-1, 9) for r in rows["lines"]]
     lengths = np.array([len(r) for r in lines], np.int64)
-    return train(np.concatenate([np.zeros((0, 9)), *lines]), lengths, np.repeat(1 - rows["label"].to_numpy(int), lengths))
+    return train_on_texts(np.concatenate([np.zeros((0, 9)), *lines]), lengths, rows["label"].to_numpy(int) == 1)
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

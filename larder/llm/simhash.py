@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.columns import read_docs, text_of
+from larder.llm.columns import hashed_sample, read_docs, text_of
 from larder.operators.graph import connected_components
 from larder.sources.sinks import materialize
 
@@ -112,7 +112,7 @@ def linked_pairs(distinct: DataFrame, distance: int = 2) -> DataFrame:
     members at most per shard, never by all of its pairs.
     """
     levels = int(np.clip(np.ceil(np.log2(max(1, distinct.count()) / LEAF)), 0, TREE_LEVELS))
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE if levels else 0).toPandas()
+    sample = hashed_sample(distinct, "fingerprint", TREE_SAMPLE if levels else 0).toPandas()
     tree = build_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), levels, distance)
 
     @F.arrow_udf("array<int>")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import lm_scoring, quality, quality_rules, toxicity
+from larder.llm.columns import hashed_sample
 from tests.llm.conftest import invented_text
 
 
@@ -88,6 +89,32 @@ def test_line_labeller_learns_boilerplate(spark, docs, no_docs, labelled):
     assert quality_rules.apply_rules(no_docs, model).count() == 0
 
 
+def test_boilerplate_lines_are_found_in_mixed_texts(spark):
+    # Made-up texts: good ones hold prose, bad ones mostly menus and slogans with some prose between.
+    rng = random.Random(6)
+    prose = lambda: " ".join(f"word{rng.randrange(300)}" for _ in range(rng.randrange(12, 30))) + "."
+    junk = lambda: rng.choice(["HOME | NEWS | SHOP", "BUY NOW!!! 50% OFF $$$", "CLICK HERE!! >>>", "12 | 13 | 14 | 15"])
+    rows = []
+    for i in range(300):
+        lines = [prose() if i % 3 or rng.random() < 0.25 else junk() for _ in range(rng.randrange(4, 12))]
+        rows.append((i, "\n".join(lines + [junk()] * (i % 3 == 0)), int(i % 3 > 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_rules.train_on_labels(frame.drop("quality"), frame.drop("text"))
+    mixed = [(prose(), 0), (prose(), 0), (junk(), 1), (junk(), 1), (prose(), 0), (prose(), 0), (junk(), 1)]
+    _, features = quality_rules.line_features("\n".join(line for line, _ in mixed))
+    assert quality_rules.viterbi(features, np.array([len(mixed)]), model).tolist() == [label for _, label in mixed]
+    text = "\n".join(line for line, _ in mixed)
+    share = quality_rules.apply_rules(spark.createDataFrame([(text,)], "text string"), model).first().rules.content_share
+    assert 0.6 < share < 1
+
+
+def test_hashed_sample_takes_the_smallest_hashes(spark):
+    rows = spark.range(5_000).repartition(16)
+    expected = {r.id for r in rows.orderBy(F.xxhash64("id")).limit(40).collect()}
+    assert {r.id for r in hashed_sample(rows, "id", 40).collect()} == expected
+    assert hashed_sample(rows, "id", 10_000).count() == 5_000 and hashed_sample(rows.limit(0), "id", 5).count() == 0
+
+
 def test_word_frequency_scores(spark, docs, no_docs, texts):
     tokens = {i: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
               for i, t in texts.items()}
