@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import lm_scoring, quality, quality_rules, toxicity
+from larder.llm.bpe import read_vocabulary
 from larder.llm.columns import hashed_sample
 from tests.llm.conftest import invented_text
 
@@ -130,19 +131,41 @@ def test_word_frequency_scores(spark, docs, no_docs, texts):
     assert lm_scoring.score_documents(no_docs, F.lit(True)).count() == 0
 
 
-def test_kinds_of_text_part_languages():
-    # Made-up texts in two invented languages, and one without a word.
-    texts = ["ka ti ka mo", "", "le du le", "ti ka ka", "du le du le"] * 3
+def test_words_are_counted_and_the_most_frequent_picked(spark):
+    texts = ["ka ti KA shared"] * 3 + ["le du le shared"] + [None]
+    counts = lm_scoring.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert dict(map(tuple, counts.collect())) == {"ka": 6, "ti": 3, "shared": 4, "le": 2, "du": 1}
+    picked = lambda most: {r.word for r in lm_scoring.most_counted(counts, most).collect()}
+    assert picked(2) == {"ka", "shared"} and picked(0) == set() and picked(100) == {"ka", "ti", "shared", "le"}
+
+
+def test_known_words_sharpen_the_attention_model():
+    """Against counts kept in plain dictionaries, token by token."""
+    known, texts = {"reading": 7, "reader": 3, "zorblatting": 4, "a": 9}, ["reading a zorblatting", "", "zorblat reader"]
+    spell, rng = lm_scoring.Spelling(read_vocabulary()), np.random.default_rng(0)
+    ids_of = lambda word: tuple(spell(pa.array([word]))[1].tolist())
+    begun, ended = Counter(), Counter({ids_of(w): n for w, n in known.items()})
+    for word, n in known.items():
+        begun.update({ids_of(word)[:i + 1]: n for i in range(len(ids_of(word)))})
+    lengths, _, beginnings, wholes = spell(pa.array(known))
+    table = dict(zip(beginnings.tolist(), [begun[ids_of(w)[:i + 1]] for w in known for i in range(len(ids_of(w)))]))
+    table |= dict(zip(wholes.tolist(), known.values()))
+    hashes = np.array(sorted(table))
+
     words, ends = lm_scoring.batch_words(pa.array(texts))
-    kinds = lm_scoring.TextKinds(words, ends)(words.dictionary_encode(), ends)
-    first, second = set(kinds[[0, 3]]), set(kinds[[2, 4]])
-    assert not first & second and len(kinds) == len(texts)
-
-
-def test_words_are_counted_with_the_kind_that_uses_them_most(spark):
-    texts = ["ka ti ka shared"] * 3 + ["le du le shared"] + [None]
-    words, ends = lm_scoring.batch_words(pa.array([t or "" for t in texts]))
-    kinds = lm_scoring.TextKinds(words, ends)
-    found = {r["word"]: r for r in lm_scoring.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"), kinds).collect()}
-    assert {w: r["count"] for w, r in found.items()} == {"ka": 6, "ti": 3, "shared": 4, "le": 2, "du": 1}
-    assert found["shared"]["kind"] == found["ka"]["kind"] != found["le"]["kind"]
+    coded = words.dictionary_encode()
+    size = sum(len(ids_of(w)) for w in words.to_pylist()) + len(texts)
+    chance, starting = np.log(rng.random((2, size)) * 0.4 + 0.1)
+    found = lm_scoring.sharpen(chance, starting, spell(coded.dictionary), coded.indices.to_numpy(), ends, hashes,
+                               np.array([table[h] for h in hashes.tolist()], np.float32))
+    expected, trust = [], lm_scoring.TRUST
+    for text in texts:
+        last = ()
+        for word in [*text.split(), None]:
+            at = len(expected)
+            share = (ended[last] / np.exp(starting[at]) + trust) / (begun[last] + trust)
+            expected.append(chance[at] + np.log(share))
+            last = ids_of(word) if word else ()
+            for i in range(1, len(last)):
+                expected.append(np.log((begun[last[:i + 1]] + trust * np.exp(chance[len(expected)])) / (begun[last[:i]] + trust)))
+    assert np.allclose(found, expected, atol=1e-5)
