@@ -15,6 +15,7 @@ from larder.operators import tags as tg
 from larder.operators.bundles import count_supersets, frequent_bundles
 from larder.operators.events import parse_events, search_texts
 from larder.operators.linkage import link_records, tags_by_words
+from larder.operators.matches import best_sharing, count_sharing
 from larder.operators.search import word_set
 from larder.sources import read_table, read_tables
 from larder.sources.sinks import job_dir, materialize, write_and_read
@@ -74,21 +75,22 @@ def _tags_and_recipes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return tg.customer_active_tags(customers, survey, tags), tg.recipe_tag_sets(recipe)
 
 
+def _shared_wishes(active: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's sorted tags, and each distinct list of tags under the smallest id of a customer who has it."""
+    customers = materialize(active.groupBy("customer_id").agg(F.array_sort(F.collect_list("tag")).alias("items")))
+    return customers, materialize(customers.groupBy("items").agg(F.min("customer_id").alias("key")))
+
+
 def customer_recipe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with active tags: distinct tags and recipes carrying at least one of them.
 
-    Each tag's recipes form one bitmap per range of ids, and a customer's
-    bitmaps are merged and counted, so no customer meets single recipes.
+    Customers with the same active tags share one count.
     """
     active, recipes = _tags_and_recipes(spark, data_dir)
-    bitmaps = recipes.groupBy("tag", F.bitmap_bucket_number("recipe_id").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("recipe_id")).alias("bits"))
-    merged = active.join(bitmaps, "tag").groupBy("customer_id", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-    n_tags = active.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_tags"))
-    n_rec = merged.groupBy("customer_id").agg(F.sum(F.bitmap_count("bits")).alias("matching_recipes"))
-    out = n_tags.join(n_rec, "customer_id", "left")
-    return out.select("customer_id", "active_tags",
-                      F.coalesce("matching_recipes", F.lit(0)).cast("long").alias("matching_recipes"))
+    customers, wishes = _shared_wishes(active)
+    counts = wishes.join(count_sharing(wishes, recipes.select(F.col("recipe_id").alias("id"), F.col("tag").alias("item"))), "key")
+    return customers.join(counts, "items").select(
+        "customer_id", F.size("items").cast("long").alias("active_tags"), F.col("found").alias("matching_recipes"))
 
 
 def customer_top_recipes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
