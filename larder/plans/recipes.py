@@ -96,27 +96,12 @@ def customer_recipe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_top_recipes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per customer, the ``n`` recipes matching most active tags, ties by recipe id.
 
-    Customers with the same active tags share one ranking, kept under the
-    smallest of their ids. Recipes with the same tags share one score, and only
-    the ``n`` lowest ids among them can be ranked.
+    Customers with the same active tags share one ranking.
     """
     active, recipes = _tags_and_recipes(spark, data_dir)
-    tag_list = F.array_sort(F.collect_set("tag")).alias("tags")
-    customers = active.groupBy("customer_id").agg(tag_list)
-    leaders = customers.groupBy("tags").agg(F.min("customer_id").alias("leader"))
-    same_tags = Window.partitionBy("tags").orderBy("recipe_id")
-    lowest = recipes.groupBy("recipe_id").agg(tag_list).withColumn("place", F.row_number().over(same_tags)).where(
-        F.col("place") <= n).groupBy("tags").agg(F.array_sort(F.collect_list("recipe_id")).alias("recipe_ids"))
-
-    scores = (leaders.select("leader", F.explode("tags").alias("tag"))
-              .join(lowest.select("recipe_ids", F.explode("tags").alias("tag")), "tag")
-              .groupBy("leader", "recipe_ids").agg(F.count(F.lit(1)).cast("int").alias("score")))
-    best_lists = Window.partitionBy("leader").orderBy(F.col("score").desc(), F.col("recipe_ids")[0].asc())
-    best = Window.partitionBy("leader").orderBy(F.col("score").desc(), F.col("recipe_id").asc())
-    ranked = (scores.withColumn("place", F.row_number().over(best_lists)).where(F.col("place") <= n)
-              .select("leader", "score", F.explode("recipe_ids").alias("recipe_id"))
-              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n))
-    return customers.join(leaders, "tags").join(ranked, "leader").select("customer_id", "rank", "recipe_id", "score")
+    customers, wishes = _shared_wishes(active)
+    best = best_sharing(wishes, recipes.select(F.col("recipe_id").alias("id"), F.col("tag").alias("item")), n)
+    return customers.join(wishes, "items").join(best, "key").select("customer_id", "rank", F.col("id").alias("recipe_id"), "score")
 
 
 def preference_bundles(spark: SparkSession, data_dir: str, least_customers: int = 10, least_share: float = 0.005) -> DataFrame:
