@@ -119,3 +119,9 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(150).withColumnRenamed("id", "node")
     edges = spark.range(149).selectExpr("id src", "id + 1 dst")
     assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_similar_sets_are_not_broadcast(spark):
+    """Keys and bands grow far beyond the size that a plan sees, so no join may send them to every executor."""
+    df = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b", "c"])], "id long, s array<string>")
+    assert "Broadcast" not in similar_sets(df, "id", "s", 0.8)._jdf.queryExecution().executedPlan().toString()
