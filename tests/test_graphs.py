@@ -7,11 +7,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from larder.operators import events as ev
+from larder.operators import graph
 from larder.operators import tags as tg
 from larder.operators.graph import connected_components, coview_pagerank
 from larder.operators.similarity import similar_sets
 from larder.plans import activity, recipes
 from larder.sources import read_table
+from larder.sources.sinks import materialize
 
 
 def _tag_sets(spark, data_dir):
@@ -125,3 +127,13 @@ def test_similar_sets_are_not_broadcast(spark):
     """Keys and bands grow far beyond the size that a plan sees, so no join may send them to every executor."""
     df = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b", "c"])], "id long, s array<string>")
     assert "Broadcast" not in similar_sets(df, "id", "s", 0.8)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pagerank_steps_carry_numbers_only(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda df: written.append(df.dtypes) or materialize(df))
+    rows = [("s1", "a"), ("s1", "b"), ("s1", "c"), ("s2", "c"), ("s2", "d"), ("s3", "e")]
+    assert coview_pagerank(spark.createDataFrame(rows, "grp string, item string")).count() == 5
+    steps = [dict(columns) for columns in written if "grp" not in dict(columns) and "groups" not in dict(columns)]
+    assert steps and all("string" not in columns.values() for columns in steps)
+    assert any(set(columns) == {"_grp", "_item"} for columns in steps)
