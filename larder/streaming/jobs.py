@@ -124,27 +124,20 @@ def stream_session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_event_counts_stream(source: DataFrame, root: str, checkpoint: str) -> None:
-    """Per (hour, event, session) running row counts in state; each batch refreshes the
-    touched (hour, event) rows of the output from that fine table."""
-    rows = ev.parse_events(source).where(F.col("event_timestamp").isNotNull())
-    fine = rows.groupBy(hour_of(F.col("event_timestamp")).alias("hour"), F.col("event_norm").alias("event"),
-                        "session_id").agg(F.count(F.lit(1)).alias("n"))
-    fine_path, out = f"{root}/fine", f"{root}/table"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("_day", F.to_date("hour")), fine_path, ["hour", "event", "session_id"], "_day")
-        touched = batch.select(F.to_date("hour").alias("_day")).distinct()
-        table = semi_null_safe(batch.sparkSession.read.parquet(fine_path), touched, ["_day"])
-        counts = table.groupBy("_day", "hour", "event").agg(
-            F.sum("n").alias("events"), F.count("session_id").alias("sessions"))
-        replace_partitions(counts, out, "_day")
-    run_available(fine.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(apply))
+    """Rows and distinct sessions per (hour, event) in state; each batch writes the counts that it changed."""
+    rows = ev.parse_events(source).where(F.col("event_timestamp").isNotNull()).select(
+        hour_of(F.col("event_timestamp")).alias("hour"), F.col("event_norm").alias("event"), "session_id")
+    new_sessions = rows.where(F.col("session_id").isNotNull()).dropDuplicates(["hour", "event", "session_id"])
+    counts = (rows.select("hour", "event", F.lit(1).alias("row"), F.lit(0).alias("session"))
+              .unionByName(new_sessions.select("hour", "event", F.lit(0).alias("row"), F.lit(1).alias("session")))
+              .groupBy("hour", "event").agg(F.sum("row").alias("events"), F.sum("session").alias("sessions")))
+    run_available(counts.withColumn("_day", F.to_date("hour")).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                  .foreachBatch(_upsert_batches(["hour", "event"], "_day", f"{root}/table")))
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "stream_hourly_event_counts", data_dir)
-    hourly_event_counts_stream(event_source(spark, data_dir), root, f"{root}/_checkpoint")
+    hourly_event_counts_stream(event_source(spark, data_dir), root, f"{root}/_checkpoint_counts")
     return spark.read.parquet(f"{root}/table").select(
         "hour", "event", F.col("events").cast("long"), F.col("sessions").cast("long"))
 

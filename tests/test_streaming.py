@@ -79,6 +79,7 @@ def test_hourly_event_counts(spark, feed):
     out = _run_with_restart(spark, feed, "hr", lambda s, o: sj.hourly_event_counts_stream(s, o, f"{o}/ck"))
     got = spark_rows(spark.read.parquet(f"{out}/table").select("hour", "event", "events", "sessions"))
     assert_same_rows(got, spark_rows(activity.hourly_event_counts(spark, feed["batch"])))
+    assert set(os.listdir(out)) == {"table", "ck"}, "rows per session are written beside the counts"
 
 
 def test_daily_activity_report(spark, feed):
