@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What is added to an id so that it isn't negative, and a number above all ids after that.
+LEAST_ID, ID_ROOM = Decimal(2 ** 63), Decimal(10 ** 20)
+
 
 def jaccard(a: Column, b: Column) -> Column:
     """Shared members over members of either set, 0 if both are empty."""
@@ -41,16 +46,18 @@ def most_similar_sets(left: DataFrame, right: DataFrame, least: float) -> DataFr
 def link_records(records: DataFrame, known: DataFrame, least: float) -> DataFrame:
     """For each distinct ``words`` and ``tags`` of the records, the ``known`` record with the most similar words.
 
-    Ties go to the more similar tags, then to the smallest ``id``. Both tables
+    Ties go to the more similar tags, then to the smallest ``id``, a whole number. Both tables
     have ``words`` and ``tags`` as sorted sets. Adds ``linked_id`` and
     ``similarity``; records without a known one at least that similar are left
     out. Known records that agree in both sets compete once, by their smallest id.
     """
     known = known.groupBy(F.col("words").alias("other"), F.col("tags").alias("other_tags")).agg(F.min("id").alias("id"))
     pairs = records.select("words", "tags").distinct().join(most_similar_sets(records, known.withColumnRenamed("other", "words"), least), "words")
-    order = F.struct(-jaccard(F.col("tags"), F.col("other_tags")), "id")
-    return pairs.join(known, "other").groupBy("words", "tags").agg(
-        F.min_by("id", order).alias("linked_id"), F.first("similarity").alias("similarity"))
+    # The order as one number, the id in its last 20 digits: Spark keeps the least number in place, but would sort all pairs to compare structs.
+    apart = F.round((1 - jaccard(F.col("tags"), F.col("other_tags"))) * 1e15).cast("decimal(16,0)")
+    order = apart * F.lit(ID_ROOM) + (F.col("id").cast("decimal(20,0)") + F.lit(LEAST_ID))
+    linked = (F.min(order) % F.lit(ID_ROOM) - F.lit(LEAST_ID)).cast("long")
+    return pairs.join(known, "other").groupBy("words", "tags").agg(linked.alias("linked_id"), F.max("similarity").alias("similarity"))
 
 
 def tags_by_words(labelled: DataFrame, unlabelled: DataFrame, least: float, prior: float = 5.0) -> DataFrame:

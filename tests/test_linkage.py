@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from larder.operators.linkage import link_records
 from larder.plans.recipes import import_partner_recipes
 from larder.sources import SCHEMAS, read_table, read_tables
 from tests.test_search import words
@@ -46,6 +47,18 @@ def test_links_of_made_up_dishes(spark, tmp_path):
     assert _same_as_all_pairs(spark, str(tmp_path)) == 5
 
 
+def test_links_among_many_records_of_one_name(spark):
+    # Made-up records for the test: the lowest and highest ids there are, and ties between them.
+    name, low, high = ["bean", "soup"], -2 ** 63, 2 ** 63 - 1
+    known = [(high, name, ["a", "b"]), (5, name, ["a", "c"]), (-7, name, ["b", "c"]), (low, name, ["d"]), (1, ["rice"], ["a", "b"])]
+    records = [(name, ["a", "b"]), (name, ["a"]), (name, ["c"]), (name, []), (["stew"], ["a"])]
+    linked = link_records(spark.createDataFrame(records, "words array<string>, tags array<string>"),
+                          spark.createDataFrame(known, "id long, words array<string>, tags array<string>"), 0.75)
+    assert {tuple(r.tags): (r.linked_id, r.similarity) for r in linked.collect()} == {
+        ("a", "b"): (high, 1.0), ("a",): (5, 1.0), ("c",): (-7, 1.0), (): (low, 1.0)}
+    assert "SortAggregate" not in linked._jdf.queryExecution().toString(), "all pairs are sorted"
+
+
 def test_suggested_tags_beat_any_fixed_set(spark, sf001, tmp_path):
     partner, recipe = read_table(spark, sf001, "partner_recipe"), read_table(spark, sf001, "recipe")
     held_back = F.col("partner_recipe_id") % 5 == 0
