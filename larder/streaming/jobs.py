@@ -174,6 +174,29 @@ def _day_sums(session_days: DataFrame, sign: int) -> DataFrame:
     return sums.select("day", *[(F.col(c) * sign).alias(c) for c in DAY_SUMS.names[1:-1]])
 
 
+def _with_new_searches(counted: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Adds ``searches``: 1 for a search that no earlier batch has counted, else 0. The ids of new ones are written to ``path``.
+
+    A row stands for one search of a session and day at most. Of earlier ids,
+    only those of the batch's days are read.
+    """
+    keys, columns = ["session_id", "day", "search_id"], counted.columns
+    new = F.col("search_id").isNotNull()
+    if batch_id:
+        first, last = counted.agg(F.min("day"), F.max("day")).first()
+        schema = T.StructType([*counted.select(*keys).schema, T.StructField("_version", T.LongType())])
+        known = counted.sparkSession.read.schema(schema).parquet(path)
+        known = known.where((F.col("_version") < batch_id) & (F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))))
+        known = known.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = F.col("session_id").eqNullSafe(F.col("_session_id")) & F.col("day").eqNullSafe(F.col("_day"))
+        counted = counted.join(known, same & (F.col("search_id") == F.col("_search_id")), "left")
+        new &= F.col("_search_id").isNull()
+    counted = counted.select(*columns, new.cast("long").alias("searches"))
+    counted = materialize(counted) if batch_id else counted
+    counted.where("searches = 1").select(*keys).write.mode("overwrite").parquet(f"{path}/_version={batch_id}")
+    return counted
+
+
 def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str) -> None:
     """Maintain the daily activity report from changed counts as rows arrive.
 
@@ -183,23 +206,21 @@ def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str)
     so what the session added to the sums of those days before is taken off and
     what it adds now is put on. A recipe's views only grow, so a day's most
     viewed recipe is the one before or one of the batch. The ids of counted
-    searches live in the stream's state, which tells copies apart however late
-    they arrive.
+    searches are kept with the checkpoint, one folder for each batch, which tells
+    copies apart however late they arrive. Each payload is parsed once.
     """
     spark = source.sparkSession
     sessions, recipes, days, out = (f"{root}/{name}" for name in ("session_days", "recipe_days", "day_sums", "table"))
-    columns = ["session_id", "day", "event_timestamp", "viewed", "is_view", "row", "search"]
-    events = ev.parse_events(source).withColumn("viewed", F.when(F.col("is_view"), F.col("recipe_id")))
-    rows = events.withColumns({"row": F.lit(1), "search": F.lit(0)}).select(*columns)
-    searches = events.where("is_search and event_id is not null").dropDuplicates(["session_id", "day", "event_id"]).withColumns(
-        {"row": F.lit(0), "search": F.lit(1), "is_view": F.lit(False)}).select(*columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = materialize(batch.groupBy("session_id", "day", F.col("viewed").alias("recipe_id")).agg(
-            F.sum("row").alias("rows"), F.sum((F.col("is_view")).cast("long")).alias("views"), F.sum("search").alias("searches"),
+        counted = materialize(ev.parse_events(batch).groupBy(
+            "session_id", "day", F.when(F.col("is_view"), F.col("recipe_id")).alias("recipe_id"),
+            F.when(F.col("is_search"), F.col("event_id")).alias("search_id")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("is_view").cast("long")).alias("views"),
             F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts")), spark)
+        counted = _with_new_searches(counted, f"{checkpoint}/searches", batch_id)
 
-        added = _merged(counted).select(*SESSION_DAYS.names)
+        added = materialize(_merged(counted).select(*SESSION_DAYS.names))
         before = read_latest(spark, sessions, ["session_id", "day"], SESSION_DAYS, batch_id)
         before = materialize(semi_null_safe(before, added.select("session_id").distinct(), ["session_id"]))
         after = materialize(_merged(before.unionByName(added)).select(*SESSION_DAYS.names))
@@ -220,10 +241,10 @@ def daily_activity_report_stream(source: DataFrame, root: str, checkpoint: str)
         sums = materialize(sums)
         write_version(sums, days, ["day"], batch_id)
         replace_partitions(sums.select("day", *ev.day_metrics(), "top.recipe_id"), out, "day")
-    run_available(rows.unionByName(searches).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+    run_available(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
 
 
 def stream_daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "stream_daily_activity_report", data_dir)
-    daily_activity_report_stream(event_source(spark, data_dir), root, f"{root}/_checkpoint")
+    daily_activity_report_stream(event_source(spark, data_dir), root, f"{root}/_checkpoint_report")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/table").select(*REPORT_SCHEMA.names)

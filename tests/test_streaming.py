@@ -88,6 +88,21 @@ def test_daily_activity_report(spark, feed):
     assert_same_rows(got, spark_rows(activity.daily_activity_report(spark, feed["batch"])))
 
 
+def test_a_search_that_arrives_again_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder, noon = f"{root}/website_activity.parquet", "2026-03-01 12:00:00"
+    row = lambda event_id, session, time, event: (event_id, session, time, f'{{"event":"{event}","recipe_id":"7"}}')
+    first = [row(1, "a", noon, "search"), row(1, "a", noon, "search"), row(2, "a", noon, "view_recipe"), row(1, None, None, "search")]
+    for rows in (first, [first[0], first[3], row(3, "a", noon, "Search"), row(1, "b", noon, "search"), row(4, "b", noon, "view_recipe")], first):
+        frame = spark.createDataFrame(rows, "event_id long, session_id string, time string, event_details string")
+        frame.selectExpr("event_id", "session_id", "cast(time as timestamp_ntz) event_timestamp", "event_details").coalesce(1).write.mode(
+            "append").parquet(folder)
+        got = spark_rows(sj.stream_daily_activity_report(spark, root))
+        assert_same_rows(got, spark_rows(activity.daily_activity_report(spark, root)))
+    checkpoint = f"{sj.job_dir(spark, 'stream_daily_activity_report', root)}/_checkpoint_report".removeprefix("file:")
+    assert os.path.exists(f"{checkpoint}/searches") and not os.path.exists(f"{checkpoint}/state"), "the ids of all searches are held in memory"
+
+
 def test_ingest(spark, feed):
     out = _run_with_restart(spark, feed, "in", lambda s, o: sj.ingest_stream(s, o))
     classified = classify_events(read_table(spark, feed["batch"], "website_activity"))
