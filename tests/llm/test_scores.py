@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import lm_scoring, quality, quality_rules, toxicity
+from larder.llm import attention, lm_scoring, quality, quality_rules, toxicity
 from larder.llm.bpe import read_vocabulary
 from larder.llm.columns import hashed_sample
 from tests.llm.conftest import invented_text
@@ -139,6 +139,18 @@ def test_words_are_counted_and_the_most_frequent_picked(spark):
     assert picked(2) == {"ka", "shared"} and picked(0) == set() and picked(100) == {"ka", "ti", "shared", "le"}
 
 
+def test_the_attention_model_learns_from_every_text(spark):
+    words, vocabulary = [f"{a}{b}" for a in ("bread", "stone", "river", "cloud", "green") for b in "bdfgklmn"], read_vocabulary()
+    texts = spark.createDataFrame([(i, f"{words[i % 40]} {words[i % 40]}") for i in range(1_200)], "doc_id long, text string").coalesce(1)
+    ids = lm_scoring.Spelling(vocabulary)(pa.array(words))[1]
+    counts = np.bincount(ids, minlength=len(vocabulary.pieces)).astype(float)
+    classes = attention.token_classes(counts, np.array([piece[:1] == b" " for piece in vocabulary.pieces]))
+    begun = attention.start(counts, classes)
+    learnt = lm_scoring.learn(texts, begun, classes, vocabulary, len(counts) - 1, 1_200)
+    read = classes.place[np.unique(ids)]
+    assert (learnt.embed[read] != begun.embed[read]).any(1).all()
+
+
 def test_known_words_sharpen_the_attention_model():
     """Against counts kept in plain dictionaries, token by token."""
     known, texts = {"reading": 7, "reader": 3, "zorblatting": 4, "a": 9}, ["reading a zorblatting", "", "zorblat reader"]
