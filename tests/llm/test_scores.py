@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import attention, lm_scoring, quality, quality_rules, toxicity
-from larder.llm.bpe import read_vocabulary
+from larder.llm.bpe import read_vocabulary, spaced_word_table, subword_table
 from larder.llm.columns import hashed_sample
 from tests.llm.conftest import invented_text
 
@@ -151,6 +151,17 @@ def test_the_attention_model_learns_from_every_text(spark):
     assert (learnt.embed[read] != begun.embed[read]).any(1).all()
 
 
+def test_words_spelt_together_get_the_subwords_they_have_alone():
+    """Made-up words, some with white space of other scripts or a special token inside."""
+    rng, vocabulary = random.Random(4), read_vocabulary()
+    signs = [*map(chr, range(33, 127)), "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "é", "漢", "\u0301", "<|endoftext|>"]
+    words = ["it's", "'s", "zorblat", "1,000"] + ["".join(rng.choices(signs, k=rng.randrange(1, 8))) for _ in range(3_000)]
+    lengths, ids = subword_table(vocabulary)([" " + word for word in words])
+    for some in (slice(None), slice(0, 4), slice(0, 0)):
+        found, together = spaced_word_table(vocabulary)(pa.array(words[some], pa.string()))
+        assert np.array_equal(found, lengths[some]) and np.array_equal(together, ids[:lengths[some].sum()])
+
+
 def test_known_words_sharpen_the_attention_model():
     """Against counts kept in plain dictionaries, token by token."""
     known, texts = {"reading": 7, "reader": 3, "zorblatting": 4, "a": 9}, ["reading a zorblatting", "", "zorblat reader"]
